@@ -26,14 +26,19 @@ def is_clean() -> Column:
     return cond & ~F.isnan(F.col("price"))
 
 
+def strip_space(c: Column) -> Column:
+    """Remove leading and trailing white space, Unicode white space included."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normalized_type(col: str = "event_type") -> Column:
     """Event type with surrounding white space removed and lower-cased ('  VIEW' -> 'view')."""
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(strip_space(F.col(col)))
 
 
 def normalized_brand(col: str = "brand") -> Column:
     """Brand with surrounding white space removed and lower-cased; null when empty."""
-    b = F.lower(F.trim(F.col(col)))
+    b = F.lower(strip_space(F.col(col)))
     return F.when(b != "", b)
 
 

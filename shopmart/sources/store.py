@@ -7,6 +7,7 @@ did not write in the same call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -32,3 +33,38 @@ def append_new_keys(spark: SparkSession, records: DataFrame, path: str,
         existing.select(*keys).distinct(), keys, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_if_exists(spark, f"{path.rstrip('/')}/_versions")
+
+
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the last committed snapshot of a versioned table, or None."""
+    versions = _versions(spark, path)
+    if versions is None:
+        return None
+    return versions.agg(F.max("version")).first()[0]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The last committed snapshot of a versioned table, or None before the first commit."""
+    v = current_version(spark, path)
+    if v is None:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/v{v:06d}")
+
+
+def commit_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next snapshot, then record it; return the new snapshot.
+
+    The snapshot is fully written before its number is appended to the
+    ``_versions`` log, so a stop in between leaves the previous snapshot
+    current and the half-written folder is overwritten by the next attempt.
+    """
+    v = (current_version(spark, path) or 0) + 1
+    target = f"{path.rstrip('/')}/v{v:06d}"
+    df.write.mode("overwrite").parquet(target)
+    spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(
+        f"{path.rstrip('/')}/_versions")
+    return spark.read.parquet(target)
