@@ -55,14 +55,16 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path.rstrip('/')}/v{v:06d}")
 
 
-def commit_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next snapshot, then record it; return the new snapshot.
+def commit_version(spark: SparkSession, df: DataFrame, path: str,
+                   version: int | None = None) -> DataFrame:
+    """Write ``df`` as a new snapshot, then record it; return the new snapshot.
 
-    The snapshot is fully written before its number is appended to the
+    ``version`` defaults to the current one plus one and must grow. The
+    snapshot is fully written before its number is appended to the
     ``_versions`` log, so a stop in between leaves the previous snapshot
     current and the half-written folder is overwritten by the next attempt.
     """
-    v = (current_version(spark, path) or 0) + 1
+    v = version if version is not None else (current_version(spark, path) or 0) + 1
     target = f"{path.rstrip('/')}/v{v:06d}"
     df.write.mode("overwrite").parquet(target)
     spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(
