@@ -127,24 +127,38 @@ def interaction_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def _baseline_from_counts(counts: DataFrame, multiply: int) -> DataFrame:
-    return counts.groupBy("category_id").agg(
-        (F.sum("price_sum") / F.sum("n")).alias("avg_price"),
-        F.max("price_max").alias("max_price"),
-        F.min("price_min").alias("min_price"),
-        (F.sum("n") * F.lit(multiply)).cast("bigint").alias("total_events"),
-    )
-
-
-def _whale_products_from_counts(counts: DataFrame, threshold: int, multiply: int) -> DataFrame:
+def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5,
+                     multiply: int = 1) -> DataFrame:
+    """The mart from (user, category, product) counts, in one pass with no join.
+
+    1. a window over each user's rows gives the user's event total (whale or not);
+    2. one aggregate per (category, product) gives all-user counts and price
+       statistics and the whale-only count;
+    3. windows over each category (one exchange on category, shared by both)
+       give the category's statistics and the rank among products with whale
+       events, limited to ``k`` per category.
+    Every stage after the first aggregate works on one row per distinct
+    (user, category, product) or (category, product), never per event.
+    """
     user_total = F.sum("n").over(Window.partitionBy("user_id")) * F.lit(multiply)
-    return (
-        counts.select("user_id", "category_id", "product_id", "n")
-        .withColumn("user_events", user_total)
-        .where(F.col("user_events") > threshold)
-        .groupBy("product_id", "category_id")
-        .agg((F.sum("n") * F.lit(multiply)).cast("bigint").alias("whale_interactions"))
+    per_product = (
+        counts.withColumn("_whale", user_total > threshold)
+        .groupBy("category_id", "product_id")
+        .agg(F.sum("n").alias("_n"), F.sum("price_sum").alias("_ps"),
+             F.min("price_min").alias("_min"), F.max("price_max").alias("_max"),
+             F.sum(F.when(F.col("_whale"), F.col("n"))).alias("_wn"))
     )
+    cat = Window.partitionBy("category_id")
+    with_stats = per_product.select(
+        "category_id", "product_id",
+        (F.col("_wn") * F.lit(multiply)).cast("bigint").alias("whale_interactions"),
+        (F.sum("_ps").over(cat) / F.sum("_n").over(cat)).alias("avg_price"),
+        F.max("_max").over(cat).alias("max_price"),
+        F.min("_min").over(cat).alias("min_price"),
+        (F.sum("_n").over(cat) * F.lit(multiply)).cast("bigint").alias("total_events"),
+    ).where(F.col("whale_interactions").isNotNull())
+    ranked = top_products(rank_products(with_stats), k)
+    return ranked.select(*MART_COLUMNS_OUT)
 
 
 def whale_mart(clean: DataFrame, threshold: int = 50, k: int = 5, multiply: int = 1,
@@ -165,11 +179,7 @@ def whale_mart(clean: DataFrame, threshold: int = 50, k: int = 5, multiply: int
     events = clean.select(*MART_COLUMNS)
     if optimized:
         events = cache_events(partition_by_user(events, partitions))
-    counts = interaction_counts(events)
-    baseline = _baseline_from_counts(counts, multiply)
-    products = _whale_products_from_counts(counts, threshold, multiply)
-    top = top_products(rank_products(products), k)
-    return attach_baseline(top, baseline)
+    return mart_from_counts(interaction_counts(events), threshold, k, multiply)
 
 
 def whale_mart_partitioned(clean: DataFrame, threshold: int = 50, k: int = 5,
@@ -177,18 +187,17 @@ def whale_mart_partitioned(clean: DataFrame, threshold: int = 50, k: int = 5,
                            log=print) -> DataFrame:
     """Optimized mode end to end: partition by user, cache, report, compute, release.
 
-    The mart (a few rows per category) is materialized before the cache is
-    released, so the returned DataFrame no longer depends on it.
+    The user partitioning satisfies both the (user, category, product)
+    aggregate and the per-user window, so neither shuffles. The mart (a few
+    rows per category) is materialized before the cache is released, so the
+    returned DataFrame no longer depends on it.
     """
     checkpoint_root(clean.sparkSession)
     events = cache_events(partition_by_user(clean.select(*MART_COLUMNS), partitions))
     try:
         cached = row_count(events)
         log(f"Rows loaded to cache: {cached}")
-        counts = interaction_counts(events)
-        baseline = _baseline_from_counts(counts, multiply)
-        products = _whale_products_from_counts(counts, threshold, multiply)
-        mart = attach_baseline(top_products(rank_products(products), k), baseline)
+        mart = mart_from_counts(interaction_counts(events), threshold, k, multiply)
         return mart.checkpoint(eager=True)
     finally:
         events.unpersist()
