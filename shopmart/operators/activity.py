@@ -130,29 +130,41 @@ def rfm_scores(clean: DataFrame, bins: int = 5) -> DataFrame:
                          score("_mr").alias("m_score"))
 
 
-def user_event_gaps(clean: DataFrame) -> DataFrame:
+def user_event_gaps(clean: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Per user with two or more events: mean and longest gap between consecutive events.
 
-    Repeats collapse to one timestamp with a count before the window; a
-    repeated timestamp means a gap of 0.
+    Skew-resistant in two levels: events are ordered only inside (user, hour
+    bucket) groups, which spreads a very active user over its hours; each
+    bucket reports its first and last time and longest inner gap, and a
+    window over a user's buckets (at most one row per active hour) adds the
+    gaps across bucket boundaries. A repeated timestamp is a gap of 0.
     """
-    times = clean.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("user_id").orderBy("event_time")
-    gaps = times.withColumn(
-        "gap", seconds_between(F.col("event_time"), F.lag("event_time").over(w)))
+    width = bucket_minutes * 60_000_000
+    bucket = F.floor(F.unix_micros("event_time") / F.lit(width))
+    times = (clean.select("user_id", "event_time", bucket.alias("_b"))
+             .groupBy("user_id", "_b", "event_time").agg(F.count(F.lit(1)).alias("c")))
+    inner = Window.partitionBy("user_id", "_b").orderBy("event_time")
+    per_bucket = (
+        times.withColumn("_gap", seconds_between(F.col("event_time"),
+                                                 F.lag("event_time").over(inner)))
+        .groupBy("user_id", "_b")
+        .agg(F.sum("c").alias("_n"), F.min("event_time").alias("_first"),
+             F.max("event_time").alias("_last"), F.max("_gap").alias("_inner_gap"))
+    )
+    across = Window.partitionBy("user_id").orderBy("_b")
+    with_edges = per_bucket.withColumn(
+        "_edge_gap", seconds_between(F.col("_first"), F.lag("_last").over(across)))
     return (
-        gaps.groupBy("user_id")
-        .agg(F.sum("c").alias("events"),
-             F.min("event_time").alias("_first"),
-             F.max("event_time").alias("_last"),
-             F.max("gap").alias("_max_gap"),
-             F.max("c").alias("_max_copies"))
+        with_edges.groupBy("user_id")
+        .agg(F.sum("_n").cast("bigint").alias("events"),
+             F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+             F.max("_inner_gap").alias("_gi"), F.max("_edge_gap").alias("_ge"))
         .where(F.col("events") >= 2)
         .select("user_id", "events",
                 (seconds_between(F.col("_last"), F.col("_first"))
                  / (F.col("events") - 1)).alias("mean_gap_seconds"),
-                F.greatest(F.coalesce("_max_gap", F.lit(0.0)),
-                           F.lit(0.0)).alias("max_gap_seconds"))
+                F.greatest(F.coalesce("_gi", F.lit(0.0)), F.coalesce("_ge", F.lit(0.0)))
+                .alias("max_gap_seconds"))
     )
 
 

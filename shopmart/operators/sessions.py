@@ -43,27 +43,39 @@ def session_summary(clean: DataFrame) -> DataFrame:
 def sessionize_by_gap(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Rebuild visits per user: a gap of more than ``gap_minutes`` starts a new visit.
 
-    Exact repeats collapse to (user, time, product) with a count first; the
-    ordered window then walks distinct timestamps only.
+    Skew-proof in two levels. Time is cut into buckets of ``gap_minutes``;
+    events of one user in one bucket lie within the gap of each other, so each
+    (user, bucket) is wholly inside one visit and is reduced by a plain
+    aggregate (partial, map-side: a crawler's rows spread over its buckets).
+    Only those pieces -- at most one per user per bucket, bounded by the time
+    span and not by the number of events -- are then ordered per user and
+    merged where the next piece starts within the gap of the previous end.
+    Distinct products per visit come from distinct (user, bucket, product)
+    rows joined to their visit number.
     """
-    per_time = clean.groupBy("user_id", "event_time", "product_id").agg(
-        F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("user_id").orderBy("event_time")
-    prev = F.lag("event_time").over(w)
-    gap_limit = F.lit(gap_minutes * 60_000_000)
-    starts = per_time.withColumn(
-        "_new", F.when(prev.isNull() | ((F.unix_micros("event_time") - F.unix_micros(prev))
-                                        > gap_limit), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "visit_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding,
-                                                      Window.currentRow)).cast("int"))
-    return (
-        numbered.groupBy("user_id", "visit_no")
-        .agg(F.min("event_time").alias("visit_start"),
-             F.max("event_time").alias("visit_end"),
-             F.sum("c").cast("bigint").alias("events"),
-             F.count_distinct("product_id").alias("products"))
+    gap = gap_minutes * 60_000_000
+    bucket = F.floor(F.unix_micros("event_time") / F.lit(gap))
+    keyed = clean.select("user_id", "event_time", "product_id", bucket.alias("_bucket"))
+    pieces = keyed.groupBy("user_id", "_bucket").agg(
+        F.min("event_time").alias("_start"), F.max("event_time").alias("_end"),
+        F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("user_id").orderBy("_bucket")
+    prev_end = F.lag("_end").over(w)
+    opens = F.when(prev_end.isNull()
+                   | (F.unix_micros("_start") - F.unix_micros(prev_end) > F.lit(gap)), 1).otherwise(0)
+    numbered = (pieces.withColumn("_open", opens)
+                .withColumn("visit_no", F.sum("_open").over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")))
+    visits = numbered.groupBy("user_id", "visit_no").agg(
+        F.min("_start").alias("visit_start"), F.max("_end").alias("visit_end"),
+        F.sum("_n").cast("bigint").alias("events"))
+    products = (
+        keyed.select("user_id", "_bucket", "product_id").distinct()
+        .join(numbered.select("user_id", "_bucket", "visit_no"), ["user_id", "_bucket"])
+        .groupBy("user_id", "visit_no").agg(F.count_distinct("product_id").alias("products"))
     )
+    return visits.join(products, ["user_id", "visit_no"]).select(
+        "user_id", "visit_no", "visit_start", "visit_end", "events", "products")
 
 
 def daily_cart_abandonment(clean: DataFrame) -> DataFrame:

@@ -102,11 +102,15 @@ def merge_visits(intervals: DataFrame) -> DataFrame:
 
 
 def _merge_user_visits(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    # Events of a user within one gap-long time bucket are always one visit, so
+    # the batch is first reduced to one interval per (user, bucket).
+    bucket = F.floor(F.unix_micros("event_time") / F.lit(VISIT_GAP_MICROS))
     points = (
         batch.where(is_clean())
-        .groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("events"))
-        .select("user_id", F.col("event_time").alias("visit_start"),
-                F.col("event_time").alias("visit_end"), "events")
+        .groupBy("user_id", bucket.alias("_bucket"))
+        .agg(F.min("event_time").alias("visit_start"), F.max("event_time").alias("visit_end"),
+             F.count(F.lit(1)).alias("events"))
+        .drop("_bucket")
     )
     if current is None:
         return merge_visits(points)
