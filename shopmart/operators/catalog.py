@@ -95,19 +95,38 @@ def product_category_conflicts(clean: DataFrame) -> DataFrame:
     )
 
 
-def product_price_history(clean: DataFrame) -> DataFrame:
-    """Each product's price periods: maximal runs of equal price in (time, price) order."""
-    points = clean.groupBy("product_id", "event_time", "price").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("product_id").orderBy("event_time", "price")
-    starts = points.withColumn(
-        "_new", F.when(F.lag("price").over(w).eqNullSafe(F.col("price")), 0).otherwise(1))
-    numbered = starts.withColumn(
-        "_period", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding,
-                                                     Window.currentRow)))
-    periods = numbered.groupBy("product_id", "_period").agg(
-        F.min("event_time").alias("valid_from"),
-        F.first("price").alias("price"),
-        F.sum("c").cast("bigint").alias("events"))
+def product_price_history(clean: DataFrame, bucket_minutes: int = 60) -> DataFrame:
+    """Each product's price periods: maximal runs of equal price in (time, price) order.
+
+    Two levels, so a product with a huge share of events is never ordered in
+    one task: events (repeats collapsed) are ordered only within (product,
+    hour) groups into local runs of equal price; the runs -- bounded by the
+    number of price changes and active hours, not by events -- are then
+    ordered per product and joined where a run continues the previous one's
+    price across an hour boundary.
+    """
+    width = bucket_minutes * 60_000_000
+    points = (clean.groupBy("product_id", "event_time", "price")
+              .agg(F.count(F.lit(1)).alias("c"))
+              .withColumn("_b", F.floor(F.unix_micros("event_time") / F.lit(width))))
+    inner = Window.partitionBy("product_id", "_b").orderBy("event_time", "price")
+    local = (points
+             .withColumn("_new", F.when(F.lag("price").over(inner).eqNullSafe(F.col("price")), 0)
+                         .otherwise(1))
+             .withColumn("_run", F.sum("_new").over(
+                 inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    runs = local.groupBy("product_id", "_b", "_run").agg(
+        F.min("event_time").alias("_from"), F.min("price").alias("price"),
+        F.sum("c").alias("_events"))
+    across = Window.partitionBy("product_id").orderBy("_b", "_run")
+    periods = (runs
+               .withColumn("_new", F.when(F.lag("price").over(across).eqNullSafe(F.col("price")), 0)
+                           .otherwise(1))
+               .withColumn("_period", F.sum("_new").over(
+                   across.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .groupBy("product_id", "_period")
+               .agg(F.min("_from").alias("valid_from"), F.min("price").alias("price"),
+                    F.sum("_events").cast("bigint").alias("events")))
     wp = Window.partitionBy("product_id").orderBy("_period")
     return periods.select("product_id", "valid_from", "price",
                           F.lead("valid_from").over(wp).alias("valid_to"), "events")
