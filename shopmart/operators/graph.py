@@ -7,20 +7,20 @@ executor never replays more than those iterations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmart.operators.sequences import successor_pairs
 from shopmart.session import checkpoint_root
 
 
 def browsing_edges(clean: DataFrame) -> DataFrame:
     """Weighted product-to-next-product edges within sessions (time, then product order)."""
-    w = Window.partitionBy("user_session").orderBy("event_time", "src")
-    steps = (clean.where(F.col("user_session").isNotNull())
-             .select("user_session", "event_time", F.col("product_id").alias("src"))
-             .withColumn("dst", F.lead("src").over(w)))
-    return (steps.where(F.col("dst").isNotNull() & (F.col("dst") != F.col("src")))
-            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")))
+    steps = successor_pairs(clean.where(F.col("user_session").isNotNull()), "user_session",
+                            ["event_time", "product_id"], ["product_id"])
+    return (steps.where(F.col("product_id_to") != F.col("product_id_from"))
+            .groupBy(F.col("product_id_from").alias("src"), F.col("product_id_to").alias("dst"))
+            .agg(F.count(F.lit(1)).alias("w")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,

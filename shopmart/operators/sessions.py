@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.events import is_type, normalized_type, seconds_between, utc_day
+from shopmart.operators.sequences import successor_pairs
 
 
 def _with_session(clean: DataFrame) -> DataFrame:
@@ -152,13 +153,17 @@ def purchase_vs_last_view_price(clean: DataFrame) -> DataFrame:
 
 
 def next_category_transitions(clean: DataFrame) -> DataFrame:
-    """Counts and probabilities of moving from one category to the next within a session."""
-    w = Window.partitionBy("user_session").orderBy("event_time", "product_id", "category_id")
+    """Counts and probabilities of moving from one category to the next within a session.
+
+    Events are ordered by time, product and category inside each session;
+    :func:`successor_pairs` finds each event's successor without ordering a
+    whole session in one task.
+    """
     pairs = (
-        _with_session(clean).select("user_session", "event_time", "product_id", "category_id")
-        .withColumn("to_category", F.lead("category_id").over(w))
-        .where(F.col("to_category").isNotNull())
-        .groupBy(F.col("category_id").alias("from_category"), "to_category")
+        successor_pairs(_with_session(clean), "user_session",
+                        ["event_time", "product_id", "category_id"], ["category_id"])
+        .groupBy(F.col("category_id_from").alias("from_category"),
+                 F.col("category_id_to").alias("to_category"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
     out_total = F.sum("transitions").over(Window.partitionBy("from_category"))
