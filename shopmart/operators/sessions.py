@@ -124,25 +124,55 @@ def cart_to_purchase(clean: DataFrame, within_minutes: int = 60) -> DataFrame:
         F.when(F.col("_hit"), F.col("_mins")).alias("minutes_to_purchase"))
 
 
-def purchase_vs_last_view_price(clean: DataFrame) -> DataFrame:
+def purchase_vs_last_view_price(clean: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Per distinct purchase, the price of the buyer's last view of that product before it.
 
-    Views and purchases are unioned and ordered by time (views first at equal
-    time, higher view prices first); the last view row at or before each
-    purchase is then the latest view, cheapest on ties.
+    Views and purchases of a (user, product) are unioned and ordered only
+    within hour buckets (views first at equal time, higher view prices first),
+    so the last view row at or before a purchase in its own hour is the latest
+    view, cheapest on ties. Purchases with no such view take the last view of
+    the nearest earlier hour, carried forward over a per-(user, product) table
+    of at most one row per active hour. A hot (user, product) pair is thus
+    never ordered in one task.
     """
+    width = bucket_minutes * 60_000_000
     keys = ["user_id", "product_id", "event_time", "price"]
-    views = clean.where(is_type("view")).select(*keys).distinct().withColumn("_kind", F.lit(0))
-    buys = clean.where(is_type("purchase")).select(*keys).distinct().withColumn("_kind", F.lit(1))
-    w = (Window.partitionBy("user_id", "product_id")
-         .orderBy("event_time", "_kind", F.desc("price"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    bucket = F.floor(F.unix_micros("event_time") / F.lit(width)).alias("_b")
+    views = (clean.where(is_type("view")).select(*keys).distinct()
+             .withColumn("_kind", F.lit(0)).withColumn("_b", bucket))
+    buys = (clean.where(is_type("purchase")).select(*keys).distinct()
+            .withColumn("_kind", F.lit(1)).withColumn("_b", bucket))
+    inner = (Window.partitionBy("user_id", "product_id", "_b")
+             .orderBy("event_time", "_kind", F.desc("price"))
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     view_struct = F.when(F.col("_kind") == 0, F.struct(F.col("event_time").alias("t"),
                                                        F.col("price").alias("p")))
-    last_view = F.last(view_struct, ignorenulls=True).over(w)
+    in_bucket = (views.unionByName(buys)
+                 .withColumn("_v", F.last(view_struct, ignorenulls=True).over(inner))
+                 .where(F.col("_kind") == 1))
+    # Last view of each hour: latest time, then lowest price.
+    hour_last = views.groupBy("user_id", "product_id", "_b").agg(
+        F.max(F.struct(F.col("event_time").alias("t"), (-F.col("price")).alias("np")))
+        .alias("_m"))
+    # Within an hour the purchase marker sorts before that hour's view row, so
+    # it only sees views of earlier hours.
+    across = (Window.partitionBy("user_id", "product_id").orderBy("_b", "_after")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    buy_hours = (buys.select("user_id", "product_id", "_b").distinct()
+                 .withColumn("_after", F.lit(0))
+                 .withColumn("_hv", F.lit(None).cast("struct<t:timestamp,p:double>")))
+    carried = (
+        hour_last.select("user_id", "product_id", "_b", F.lit(1).alias("_after"),
+                         F.struct(F.col("_m.t").alias("t"), (-F.col("_m.np")).alias("p"))
+                         .alias("_hv"))
+        .unionByName(buy_hours)
+        .withColumn("_prev", F.last("_hv", ignorenulls=True).over(across))
+        .where(F.col("_after") == 0)
+        .select("user_id", "product_id", "_b", "_prev")
+    )
     return (
-        views.unionByName(buys).withColumn("_v", last_view)
-        .where(F.col("_kind") == 1)
+        in_bucket.join(carried, ["user_id", "product_id", "_b"], "left")
+        .withColumn("_v", F.coalesce("_v", "_prev"))
         .select("user_id", "product_id",
                 F.col("event_time").alias("purchase_time"),
                 F.col("price").alias("purchase_price"),
