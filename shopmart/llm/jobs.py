@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import (packing, quality_grades, token_totals, topk_search, toxicity,
-                          url_filter)
+from shopmart.llm import (decontaminate, line_dedup, packing, quality_grades, token_totals,
+                          topk_search, toxicity, url_filter)
 from shopmart.llm.tokenizer import rank_file
 from shopmart.llm.url_filter import SiteRule
 from shopmart.session import fresh_work_dir
@@ -78,3 +78,15 @@ def document_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality_grades.fit(documents, ratings, top_grade=2)
     graded = quality_grades.grade_texts(documents, model, wanted=2)
     return graded.select("doc_id", "quality.*").withColumn("keep", F.expr("tail_probability >= 0.5"))
+
+
+def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, and where."""
+    return decontaminate.find_overlaps(read_table(spark, base_dir, "documents"),
+                                       read_table(spark, base_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without passages that already stand in an earlier one."""
+    return line_dedup.remove_repeated_lines(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "text", "removed_lines")
