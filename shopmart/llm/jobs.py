@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import (decontaminate, line_dedup, packing, quality_grades, token_totals,
-                          topk_search, toxicity, url_filter)
+from shopmart.llm import (decontaminate, jaccard_join, line_dedup, packing, quality_grades,
+                          token_totals, topk_search, toxicity, url_filter, warc)
 from shopmart.llm.tokenizer import rank_file
 from shopmart.llm.url_filter import SiteRule
 from shopmart.session import fresh_work_dir
@@ -90,3 +90,16 @@ def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> Data
     """Every document's text without passages that already stand in an earlier one."""
     return line_dedup.remove_repeated_lines(read_table(spark, base_dir, "documents")).select(
         "doc_id", "text", "removed_lines")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive every page, normalise the archives and list the records read back."""
+    streams, archives = (fresh_work_dir(spark, f"page-{kind}") for kind in ("streams", "archives"))
+    warc.write_archives(read_table(spark, base_dir, "pages"), streams)
+    warc.normalize_archives(spark, streams, archives)
+    return warc.read_archives(spark, archives)
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents grouped by a similarity of at least 0.9 on three-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, base_dir, "documents"), words=3, percent=90)
