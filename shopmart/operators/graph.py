@@ -81,26 +81,29 @@ def category_links(clean: DataFrame) -> DataFrame:
             .select(F.col("category_id").alias("a"), F.col("hub").alias("b")).distinct())
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Smallest-id label propagation: (vertex, component) where component is the smallest
-    vertex id reachable. ``vertices`` has column ``v``; ``edges`` has ``a``, ``b``."""
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """(v, label) where label is the smallest vertex id reachable.
+
+    ``vertices`` has column ``v``; ``edges`` has ``a``, ``b``. Every round takes the
+    smallest label among the neighbours and then the label of that label, so long
+    chains shrink by half; rounds go on until no label changes.
+    """
     spark = vertices.sparkSession
     checkpoint_root(spark)
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.distinct().checkpoint()
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         msgs = (both.join(labels.withColumnRenamed("v", "a"), "a")
                 .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("_m")))
-        new = (labels.join(msgs, "v", "left")
-               .select("v", F.least("label", F.coalesce("_m", "label")).alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "v")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+        near = labels.join(msgs, "v", "left").select(
+            "v", F.col("label").alias("_old"), F.least("label", "_m").alias("_near")).checkpoint()
+        jump = near.select(F.col("v").alias("_near"), F.col("_near").alias("_far"))
+        new = (near.join(jump, "_near", "left")
+               .select("v", "_old", F.least("_near", "_far").alias("label")).checkpoint())
+        labels = new.select("v", "label")
+        if new.where("label != _old").isEmpty():
+            return labels
 
 
 def linked_categories(clean: DataFrame) -> DataFrame:
