@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmart.llm.words import WordHashes, mix, split_words
+from shopmart.llm.words import mix, word_hashes
 from shopmart.session import fresh_work_dir
 
 SEEDS = ("1110111", "11011011", "110101011", "1011001011")
@@ -44,12 +44,11 @@ def _seeds(texts: DataFrame, id_col: str, marked: np.ndarray | None = None) -> D
     shared = texts.sparkSession.sparkContext.broadcast(marked)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         bits = None if shared.value is None else np.unpackbits(shared.value).view(bool)
         for batch in batches:
             ids, seeds, places = [], [], []
             for key, text in zip(batch.id, batch.text):
-                words = known.of(split_words(text))
+                words = word_hashes(text)
                 for number, seed in enumerate(SEEDS):
                     hashes = seed_hashes(words, seed, number)
                     at = np.arange(len(hashes))
@@ -105,11 +104,10 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     @F.pandas_udf("first_word int, last_word int, equal_words int")
     def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for batch in batches:
             found = []
             for text, item, shifts in zip(*batch):
-                words, wanted = known.of(split_words(text)), known.of(split_words(item))
+                words, wanted = word_hashes(text), word_hashes(item)
                 found.append(max((best_overlap(words, wanted, s) for s in sorted(shifts)),
                                  key=lambda overlap: overlap[2]))
             yield pd.DataFrame(found, columns=["first_word", "last_word", "equal_words"])

@@ -6,6 +6,9 @@ share frequent ones, two frequent shingles that follow each other in both. So
 rare shingles are indexed singly and frequent ones in pairs, over a longer
 prefix. Every candidate pair is verified on the full sets.
 
+A shingle stands in no more texts than its rarest word. Words are counted, and a
+shingle is rare if one of its words is; few texts can meet under it.
+
 With similarity t and n shingles, a partner misses at most ``n (1-t)`` of them and
 the two sets differ in at most ``n (1-t)/t = d`` in all. Of the first ``d + 2``
 shared shingles, some two neighbours have no differing one between them.
@@ -21,13 +24,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.llm.words import WordHashes, mix, shingles, split_words
+from shopmart.llm.words import distinct, mix, shingles, word_hashes, word_runs
 from shopmart.operators.graph import connected_components
 from shopmart.session import fresh_work_dir
 
-# Shingles are counted in this many shared counters; those far above the mean are frequent.
-COUNTERS = 1 << 17
-FREQUENT = 3.0
+# Words share this many counters; a word is rare if its counter stays within the limit.
+COUNTERS = 1 << 20
+RARE_WORDS = 24
 # Comparison partners that a member of a large group gets at first.
 PIVOTS = 4
 
@@ -36,30 +39,33 @@ def _set_id(values: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes()))))
 
 
-def prefix_keys(values: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Index keys of a shingle set; similar but unequal sets share at least one."""
-    common = frequent[(values % np.uint64(COUNTERS)).astype(np.int64)]
-    values = np.concatenate([values[~common], values[common]])
-    rare, size = int((~common).sum()), len(values)
+def _counters(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def prefix_keys(hashes: np.ndarray, words: int, rare_words: np.ndarray, percent: int) -> np.ndarray:
+    """Index keys of a text's shingle set; similar but unequal sets share at least one."""
+    runs = word_runs(hashes, words)
+    known = rare_words[_counters(hashes)]
+    rare = np.logical_or.reduce([known[i:i + len(runs)] for i in range(min(words, len(hashes)))])
+    often, rare = distinct(runs[~rare]), distinct(runs[rare])
+    size = len(often) + len(rare)
     missed, differing = size * (100 - percent) // 100, size * (100 - percent) // percent
-    single = values[:min(rare, missed + 1)]
-    chain = values[rare:missed + differing + 2]
-    return np.concatenate([single, mix(chain[:-1] + mix(chain[1:]))]).view(np.int64)
+    chain = often[:max(0, missed + differing + 2 - len(rare))]
+    return np.concatenate([rare[:missed + 1], mix(chain[:-1] + mix(chain[1:]))]).view(np.int64)
 
 
 def _describe(documents: DataFrame, words: int) -> DataFrame:
-    """Per text its set size and set id; besides, partial counts of all shingles."""
+    """Per text its set size and set id; besides, partial counts of all words."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = WordHashes(), np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             sizes, sets = [], []
             for text in batch.text:
-                values = shingles(known.of(split_words(text)), words)
-                counts += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64),
-                                      minlength=COUNTERS) if len(values) > 4096 else 0
-                if len(values) <= 4096:
-                    np.add.at(counts, (values % np.uint64(COUNTERS)).astype(np.int64), 1)
+                hashes = word_hashes(text)
+                np.add.at(counts, _counters(hashes), 1)
+                values = distinct(word_runs(hashes, words))
                 sizes.append(len(values))
                 sets.append(_set_id(values))
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_shingles": sizes, "set_id": sets,
@@ -72,20 +78,20 @@ def _describe(documents: DataFrame, words: int) -> DataFrame:
         describe, "doc_id long, n_shingles long, set_id long, counter int, times long")
 
 
-def _keys(documents: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(frequent))
+def _keys(documents: DataFrame, words: int, percent: int, rare_words: np.ndarray) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(rare_words))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, done = WordHashes(), set()
-        flags = np.unpackbits(shared.value).view(bool)
+        done = set()
+        rare = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             sets, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for text in batch.text:
-                values = shingles(known.of(split_words(text)), words)
-                name = _set_id(values)
-                if len(values) and name not in done:
+                hashes = word_hashes(text)
+                name = _set_id(distinct(word_runs(hashes, words)))
+                if len(hashes) and name not in done:
                     done.add(name)
-                    keys.append(prefix_keys(values, flags, percent))
+                    keys.append(prefix_keys(hashes, words, rare, percent))
                     sets.append(np.full(len(keys[-1]), name))
             yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.concatenate(sets)})
 
@@ -97,13 +103,12 @@ def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
     @F.pandas_udf("boolean")
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = WordHashes()
         for left, right in batches:
             same, last, other = [], None, None
             for one, two in zip(left, right):
                 if two != last:
-                    last, other = two, shingles(known.of(split_words(two)), words)
-                values = shingles(known.of(split_words(one)), words)
+                    last, other = two, shingles(two, words)
+                values = shingles(one, words)
                 both = len(np.intersect1d(values, other, assume_unique=True))
                 same.append(100 * both >= percent * (len(values) + len(other) - both))
             yield pd.Series(same, dtype=bool)
@@ -133,14 +138,15 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     described = stored(_describe(documents, words), "sets")
     members = described.where("counter < 0").select("doc_id", "n_shingles", "set_id")
-    counts = described.where("counter >= 0").groupBy("counter").agg(F.sum("times").alias("times")).toPandas()
-    frequent = np.zeros(COUNTERS, bool)
-    frequent[counts.counter[counts.times > FREQUENT * counts.times.sum() / COUNTERS]] = True
+    common = (described.where("counter >= 0").groupBy("counter").agg(F.sum("times").alias("times"))
+              .where(F.col("times") > RARE_WORDS).select("counter").toPandas())
+    rare_words = np.ones(COUNTERS, bool)
+    rare_words[common.counter] = False
     nodes = stored(members.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size")), "nodes")
 
     # Sets under one key: all are compared with a few pivots that the group agrees on.
-    keys = _keys(documents, words, percent, frequent).repartition("key").dropDuplicates()
+    keys = _keys(documents, words, percent, rare_words).repartition("key").dropDuplicates()
     choice = F.pmod("key", F.lit(PIVOTS))
     order = Window.partitionBy("key").orderBy(F.xxhash64("set_id", choice), "set_id")
     met = stored(keys.select("key", "set_id", F.first("set_id").over(order).alias("pivot"),

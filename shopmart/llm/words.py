@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
-import numpy as np
-import xxhash
+from functools import lru_cache
 
-# Words remembered per worker process; the memo starts afresh when it is full.
-MEMO_WORDS = 300_000
+import numpy as np
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
+_BASE = 0x2545F4914F6CDD1D
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once while it is remembered."""
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit values over all bits."""
+    values = (values ^ (values >> np.uint64(32))) * _SPREAD
+    values = (values ^ (values >> np.uint64(32))) * _SPREAD
+    return values ^ (values >> np.uint64(32))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _MIX)
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """The text's words in UTF-8: runs without ASCII white space, A-Z lower-cased."""
-    return text.encode("utf-8", "surrogatepass").lower().split() if text else []
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64."""
+    steps = np.full((2, size), [[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
+    steps[:, 0] = 1
+    return tuple(np.multiply.accumulate(steps, axis=1))
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit values over all bits."""
-    values = (values ^ (values >> np.uint64(32))) * _SPREAD
-    values = (values ^ (values >> np.uint64(32))) * _SPREAD
-    return values ^ (values >> np.uint64(32))
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of the text's words in order.
+
+    Words are runs without ASCII white space, with A-Z lower-cased. A word's hash is
+    a polynomial in its bytes, read off running sums over the whole text.
+    """
+    data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower() if text else b"", np.uint8)
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = _SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    powers, inverse = _powers(max(1 << 17, 1 << len(data).bit_length()))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=total[1:])
+    return mix((total[edges[1::2]] - total[edges[::2]]) * inverse[edges[::2]])
 
 
-def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``n`` words.
+def word_runs(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of all runs of ``n`` words in order.
 
     Fewer than ``n`` words count as one run; no words give an empty array.
     """
@@ -48,5 +57,16 @@ def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
     count = len(hashes) - width + 1
     value = np.full(count, width, np.uint64)
     for i in range(width):
-        value = mix(value * _MIX + hashes[i:i + count])
-    return np.unique(value)
+        value = (value ^ (value >> np.uint64(29))) * _MIX + hashes[i:i + count]
+    return mix(value)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]])]
+
+
+def shingles(text: str | None, n: int) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``n`` words of a text."""
+    return distinct(word_runs(word_hashes(text), n))
