@@ -31,6 +31,8 @@ from shopmart.session import fresh_work_dir
 # Words share this many counters; a word is rare if its counter stays within the limit.
 COUNTERS = 1 << 20
 RARE_WORDS = 24
+# Bits of a set's parity sketch: 64 times this number.
+SKETCH_WORDS = 16
 # Comparison partners that a member of a large group gets at first.
 PIVOTS = 4
 
@@ -55,27 +57,39 @@ def prefix_keys(hashes: np.ndarray, words: int, rare_words: np.ndarray, percent:
     return np.concatenate([rare[:missed + 1], mix(chain[:-1] + mix(chain[1:]))]).view(np.int64)
 
 
+def parity_sketch(values: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of values falls on it.
+
+    Two sketches differ in at most as many bits as their sets differ in values.
+    """
+    odd = np.bincount((mix(values) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
+                      minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _describe(documents: DataFrame, words: int) -> DataFrame:
-    """Per text its set size and set id; besides, partial counts of all words."""
+    """Per text its set size, set id and sketch; besides, partial counts of all words."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            sizes, sets = [], []
+            sizes, sets, sketches = [], [], []
             for text in batch.text:
                 hashes = word_hashes(text)
                 np.add.at(counts, _counters(hashes), 1)
                 values = distinct(word_runs(hashes, words))
                 sizes.append(len(values))
                 sets.append(_set_id(values))
+                sketches.append(parity_sketch(values))
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_shingles": sizes, "set_id": sets,
-                                "counter": -1, "times": 0})
+                                "sketch": sketches, "counter": -1, "times": 0})
         used = np.flatnonzero(counts)
-        yield pd.DataFrame({"doc_id": 0, "n_shingles": 0, "set_id": 0, "counter": used,
-                            "times": counts[used]})
+        yield pd.DataFrame({"doc_id": 0, "n_shingles": 0, "set_id": 0, "sketch": None,
+                            "counter": used, "times": counts[used]})
 
     return documents.select("doc_id", "text").mapInPandas(
-        describe, "doc_id long, n_shingles long, set_id long, counter int, times long")
+        describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, counter int, "
+                  "times long")
 
 
 def _keys(documents: DataFrame, words: int, percent: int, rare_words: np.ndarray) -> DataFrame:
@@ -137,13 +151,16 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         return spark.read.parquet(path)
 
     described = stored(_describe(documents, words), "sets")
-    members = described.where("counter < 0").select("doc_id", "n_shingles", "set_id")
+    texts_seen = described.where("counter < 0")
+    members = texts_seen.select("doc_id", "n_shingles", "set_id")
     common = (described.where("counter >= 0").groupBy("counter").agg(F.sum("times").alias("times"))
               .where(F.col("times") > RARE_WORDS).select("counter").toPandas())
     rare_words = np.ones(COUNTERS, bool)
     rare_words[common.counter] = False
     nodes = stored(members.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size")), "nodes")
+    sketches = texts_seen.select(F.col("doc_id").alias("node"), "n_shingles", "sketch").join(
+        nodes.select("node"), "node").dropDuplicates(["node"])
 
     # Sets under one key: all are compared with a few pivots that the group agrees on.
     keys = _keys(documents, words, percent, rare_words).repartition("key").dropDuplicates()
@@ -153,21 +170,37 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                              F.lead("set_id").over(order).alias("next"))
                  .where("set_id != pivot or next is not null").drop("next"), "met")
 
+    def possible(pairs: DataFrame) -> DataFrame:
+        """The pairs of nodes (a, b) whose sizes and sketches allow a link."""
+        one = sketches.select(F.col("node").alias("a"), F.col("n_shingles").alias("na"),
+                              F.col("sketch").alias("sa"))
+        two = sketches.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"),
+                              F.col("sketch").alias("sb"))
+        differing = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                                F.lit(0), lambda total, bits: total + bits)
+        return (pairs.join(one, "a").join(two, "b")
+                .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+                .where((100 + percent) * differing <= (100 - percent) * (F.col("na") + F.col("nb")))
+                .select("a", "b"))
+
     def named(pairs: DataFrame) -> DataFrame:
-        """Pairs of sets as pairs of nodes a < b whose sizes allow a link."""
-        one = nodes.select(F.col("set_id").alias("x"), F.col("node").alias("nx"), F.col("size").alias("sx"))
-        two = nodes.select(F.col("set_id").alias("y"), F.col("node").alias("ny"), F.col("size").alias("sy"))
-        return (pairs.join(one, "x").join(two, "y")
-                .where(100 * F.least("sx", "sy") >= percent * F.greatest("sx", "sy"))
-                .select(F.greatest("nx", "ny").alias("a"), F.least("nx", "ny").alias("b")))
-
-    first = stored(named(met.where("set_id != pivot").select(
-        F.col("set_id").alias("x"), F.col("pivot").alias("y")).distinct()), "first-pairs")
-    wanted = stored(met.select("set_id").distinct().join(nodes, "set_id")
-                    .select(F.col("node").alias("doc_id")), "compared")
-    texts = stored(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "texts")
-    links = stored(_verify(first, texts, words, percent), "first-links")
-    groups = stored(connected_components(wanted.withColumnRenamed("doc_id", "v"), links), "first-groups")
+        """Pairs of sets as pairs of nodes a > b."""
+        one = nodes.select(F.col("set_id").alias("x"), F.col("node").alias("nx"))
+        two = nodes.select(F.col("set_id").alias("y"), F.col("node").alias("ny"))
+        return pairs.join(one, "x").join(two, "y").select(
+            F.greatest("nx", "ny").alias("a"), F.least("nx", "ny").alias("b"))
+
+    first = stored(possible(named(met.where("set_id != pivot").select(
+        F.col("set_id").alias("x"), F.col("pivot").alias("y")).distinct())), "first-pairs")
+    def verified(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        texts = stored(documents.join(stored(ends, "compared"), "doc_id")
+                       .dropDuplicates(["doc_id"]), "texts")
+        return _verify(pairs, texts, words, percent)
+
+    links = stored(verified(first), "first-links")
+    wanted = met.select("set_id").distinct().join(nodes, "set_id").select(F.col("node").alias("v"))
+    groups = stored(connected_components(wanted, links), "first-groups")
 
     # What pivots have not joined is compared pair by pair, across groups only.
     placed = met.select("key", "set_id").join(nodes, "set_id").join(
@@ -181,7 +214,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         & (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2")))
         .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti"))
-    more = stored(_verify(rest, texts, words, percent), "more-links")
+    more = stored(verified(stored(possible(rest), "more-pairs")), "more-links")
     labels = groups
     if not more.isEmpty():
         labels = connected_components(groups.select("v"), links.unionByName(more))
