@@ -25,7 +25,7 @@ def _lines(text: Column) -> Column:
 
 
 def _runs(documents: DataFrame) -> DataFrame:
-    """Every comparable run of lines: doc_id, first and last line (from 1), fingerprint."""
+    """Every comparable run of lines: doc_id, first and last line (from 1), hashes, fingerprint."""
     lines = (documents.where("doc_id is not null and text is not null")
              .select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "body"))
              .select("doc_id", "line", F.xxhash64("body").alias("hash"),
@@ -43,18 +43,19 @@ def _runs(documents: DataFrame) -> DataFrame:
             .where("size > 1 or long")
             .select("doc_id", (F.col("line") + 1).alias("first"),
                     (F.col("line") + F.col("size")).alias("last"),
-                    F.xxhash64(F.slice("ahead", F.lit(1), F.col("size"))).alias("fingerprint")))
+                    F.slice("ahead", F.lit(1), F.col("size")).alias("hashes"))
+            .withColumn("fingerprint", F.xxhash64("hashes")))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Lines to remove: doc_id and disjoint, ascending ranges (first, last) of lines from 1.
 
     A passage stays where it occurs first, in the document with the smallest id. Runs
-    count as repeated only if all texts with their fingerprint are equal byte by byte.
+    count as repeated only if all lines with their hashes are equal byte by byte.
     """
     spark = documents.sparkSession
     slim, repeated = (fresh_work_dir(spark, f"line-runs-{part}") for part in ("all", "repeated"))
-    _runs(documents).write.parquet(slim)
+    _runs(documents).drop("hashes").write.parquet(slim)
     runs = spark.read.parquet(slim)
     homes = (runs.groupBy("fingerprint")
              .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "first")).alias("home"))
@@ -62,25 +63,31 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     runs.join(homes, "fingerprint").write.parquet(repeated)
     runs = spark.read.parquet(repeated)
 
-    wanted = runs.groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "last", "fingerprint")).alias("runs"))
-    texts = (documents.select("doc_id", _lines(F.col("text")).alias("lines")).join(wanted, "doc_id")
-             .select(F.explode(F.transform("runs", lambda r: F.struct(
-                 r["fingerprint"].alias("fingerprint"),
-                 F.array_join(F.slice("lines", r["first"], r["last"] - r["first"] + 1), "\n")
-                 .alias("passage")))).alias("run")).select("run.*"))
-    equal = (texts.groupBy("fingerprint").agg(F.min("passage").alias("a"), F.max("passage").alias("b"))
-             .where("a = b").select("fingerprint"))
-
-    copies = (runs.join(equal, "fingerprint")
-              .where(F.struct("doc_id", "first") != F.col("home")).select("doc_id", "first", "last"))
+    # Lines with equal hashes are compared byte by byte, each line of a text once.
+    spans = _joined_ranges(runs)
+    bodies = (documents.select("doc_id", _lines(F.col("text")).alias("lines")).join(spans, "doc_id")
+              .select(F.explode(F.flatten(F.transform("ranges", lambda r: F.slice(
+                  "lines", r["first"], r["last"] - r["first"] + 1)))).alias("body")))
+    mixed = (bodies.groupBy(F.xxhash64("body").alias("hash"))
+             .agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a != b").select("hash"))
+    copies = runs.where(F.struct("doc_id", "first") != F.col("home"))
+    if not mixed.isEmpty():
+        unsafe = (_runs(documents).select("fingerprint", F.explode("hashes").alias("hash"))
+                  .join(mixed, "hash").select("fingerprint").distinct())
+        copies = copies.join(unsafe, "fingerprint", "left_anti")
+    return _joined_ranges(copies).withColumnRenamed("ranges", "removed")
+
+
+def _joined_ranges(runs: DataFrame) -> DataFrame:
+    """Per document, the lines its runs cover as disjoint, ascending ranges."""
     order = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    joined = copies.withColumn("starts", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
-    return (joined.withColumn("range", F.sum("starts").over(order)).groupBy("doc_id", "range")
+    starts = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
+    return (runs.select("doc_id", "first", "last").withColumn("starts", starts)
+            .withColumn("range", F.sum("starts").over(order)).groupBy("doc_id", "range")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last")))
-                                   .alias("removed")))
+                                   .alias("ranges")))
 
 
 def remove_repeated_lines(documents: DataFrame, min_rest: float = 0.0) -> DataFrame:
