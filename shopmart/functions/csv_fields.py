@@ -25,7 +25,9 @@ from shopmart.sources.tables import EVENT_COLUMNS
 # The header line of every landed event file.
 EVENT_HEADER = ",".join(EVENT_COLUMNS)
 
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# Runs of ordinary characters and quoted sections, never given back once read: a field's
+# length does not matter. A quote that is never closed is an ordinary character.
+_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 _TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
 _INTEGER = r"^[+-]?\d+$"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"

@@ -101,16 +101,16 @@ def cart_to_purchase(clean: DataFrame, within_minutes: int = 60) -> DataFrame:
     """For each distinct cart addition, whether and how soon the user bought that product.
 
     Carts and purchases of a (user, product) are unioned and ordered by time,
-    carts before purchases at the same instant; the earliest purchase at or
-    after each cart is the minimum purchase time over the following rows.
+    latest first and purchases before carts at the same instant; the next purchase
+    after each cart is then a running minimum, one step per row.
     """
     keys = ["user_id", "product_id", "event_time"]
     carts = (clean.where(is_type("cart")).select(*keys).distinct()
              .withColumn("_kind", F.lit(0)))
     buys = (clean.where(is_type("purchase")).select(*keys).distinct()
             .withColumn("_kind", F.lit(1)))
-    w = (Window.partitionBy("user_id", "product_id").orderBy("event_time", "_kind")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    w = (Window.partitionBy("user_id", "product_id").orderBy(F.desc("event_time"), F.desc("_kind"))
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     nxt = F.min(F.when(F.col("_kind") == 1, F.col("event_time"))).over(w)
     matched = (
         carts.unionByName(buys).withColumn("_next", nxt)

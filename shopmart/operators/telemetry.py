@@ -16,9 +16,9 @@ _MIB = 1048576
 
 
 def _mib(bytes_col) -> F.Column:
-    """Bytes to MiB, rounded to 2 places with halves away from zero, computed in decimal."""
-    exact = bytes_col.cast("decimal(38,0)") / F.lit(_MIB)
-    return F.round(exact, 2).cast("double")
+    """Bytes to MiB, rounded once to 2 places with halves up, in whole hundredths."""
+    hundredths = F.floor((bytes_col.cast("decimal(30,0)") * 100 + _MIB // 2) / F.lit(_MIB))
+    return hundredths.cast("double") / 100
 
 
 def stage_totals(stages: DataFrame) -> DataFrame:

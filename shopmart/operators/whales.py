@@ -127,8 +127,7 @@ def interaction_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5,
-                     multiply: int = 1) -> DataFrame:
+def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5) -> DataFrame:
     """The mart from (user, category, product) counts, in one pass with no join.
 
     1. a window over each user's rows gives the user's event total (whale or not);
@@ -140,7 +139,7 @@ def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5,
     Every stage after the first aggregate works on one row per distinct
     (user, category, product) or (category, product), never per event.
     """
-    user_total = F.sum("n").over(Window.partitionBy("user_id")) * F.lit(multiply)
+    user_total = F.sum("n").over(Window.partitionBy("user_id"))
     per_product = (
         counts.withColumn("_whale", user_total > threshold)
         .groupBy("category_id", "product_id")
@@ -151,26 +150,20 @@ def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5,
     cat = Window.partitionBy("category_id")
     with_stats = per_product.select(
         "category_id", "product_id",
-        (F.col("_wn") * F.lit(multiply)).cast("bigint").alias("whale_interactions"),
+        (F.col("_wn")).cast("bigint").alias("whale_interactions"),
         (F.sum("_ps").over(cat) / F.sum("_n").over(cat)).alias("avg_price"),
         F.max("_max").over(cat).alias("max_price"),
         F.min("_min").over(cat).alias("min_price"),
-        (F.sum("_n").over(cat) * F.lit(multiply)).cast("bigint").alias("total_events"),
+        (F.sum("_n").over(cat)).cast("bigint").alias("total_events"),
     ).where(F.col("whale_interactions").isNotNull())
     ranked = top_products(rank_products(with_stats), k)
     return ranked.select(*MART_COLUMNS_OUT)
 
 
-def whale_mart(clean: DataFrame, threshold: int = 50, k: int = 5, multiply: int = 1,
+def whale_mart(clean: DataFrame, threshold: int = 50, k: int = 5,
                optimized: bool = False, partitions: int | None = None) -> DataFrame:
     """The whale mart over clean events, in the project's plain or optimized mode.
 
-    ``multiply`` replays the input that many times (the load test): counts and
-    the whale threshold see every event ``multiply`` times, prices and their
-    statistics do not change. It is applied as a weight on the aggregated
-    counts, which gives the same rows as a union of copies without moving the
-    copies through the job.
-
     ``optimized=True`` partitions the (projected) clean events by user and
     caches them; the per-user steps then run without a further shuffle. The
     caller owns the cache: use :func:`whale_mart_partitioned` to get the
@@ -179,11 +172,11 @@ def whale_mart(clean: DataFrame, threshold: int = 50, k: int = 5, multiply: int
     events = clean.select(*MART_COLUMNS)
     if optimized:
         events = cache_events(partition_by_user(events, partitions))
-    return mart_from_counts(interaction_counts(events), threshold, k, multiply)
+    return mart_from_counts(interaction_counts(events), threshold, k)
 
 
 def whale_mart_partitioned(clean: DataFrame, threshold: int = 50, k: int = 5,
-                           multiply: int = 1, partitions: int | None = None,
+                           partitions: int | None = None,
                            log=print) -> DataFrame:
     """Optimized mode end to end: partition by user, cache, report, compute, release.
 
@@ -197,7 +190,7 @@ def whale_mart_partitioned(clean: DataFrame, threshold: int = 50, k: int = 5,
     try:
         cached = row_count(events)
         log(f"Rows loaded to cache: {cached}")
-        mart = mart_from_counts(interaction_counts(events), threshold, k, multiply)
+        mart = mart_from_counts(interaction_counts(events), threshold, k)
         return mart.checkpoint(eager=True)
     finally:
         events.unpersist()

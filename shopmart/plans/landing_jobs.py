@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopmart.operators import whales
 from shopmart.session import checkpoint_root, fresh_work_dir
 from shopmart.sources import landing, store
+from shopmart.sources.csv_files import read_events_csv
 from shopmart.sources.tables import read_event_lines
 
 
@@ -96,7 +97,8 @@ def update_user_profiles(spark: SparkSession, lines: DataFrame, root: str) -> Da
     state = store.read_current(spark, state_path)
     if last_batch > merged_upto:
         events = store.read_if_exists(spark, job.events_path)
-        new_rows = events.where(
+        # No table yet means that no line of any file was kept.
+        new_rows = job.events().limit(0) if events is None else events.where(
             (F.col("batch_id") > merged_upto) & (F.col("batch_id") <= last_batch))
         state = store.commit_version(spark, _merge_profile_state(state, new_rows),
                                      state_path, version=last_batch)
@@ -118,3 +120,17 @@ def user_profiles_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     for w in weeks:
         result = update_user_profiles(spark, lines.where(week <= F.lit(w)), root)
     return result
+
+
+def infer_event_csv_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed files as CSV with column types inferred from all their lines.
+
+    The lines are written out as CSV files again, each file's in one folder and in
+    order, so that its header stays on top.
+    """
+    out = fresh_work_dir(spark, "landed_csv")
+    lines = read_event_lines(spark, base_dir)
+    (lines.select("file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
+     .repartition("file_name").sortWithinPartitions("file_name", "line_no")
+     .select("file_name", "line").write.partitionBy("file_name").text(out))
+    return read_events_csv(spark, out, infer=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.operators import cleaning, whales
+from shopmart.operators.layout import replicate_events
 from shopmart.session import checkpoint_root
 from shopmart.sources.tables import read_shop_events
 
@@ -81,7 +82,7 @@ def whale_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def whale_mart_x3(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mart over the clean events taken three times over."""
-    return whales.whale_mart(_clean(spark, base_dir), multiply=3)
+    return whales.whale_mart(replicate_events(_clean(spark, base_dir), 3))
 
 
 def whale_mart_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:

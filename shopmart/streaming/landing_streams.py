@@ -6,27 +6,32 @@ from pyspark.sql import DataFrame
 
 from shopmart.session import checkpoint_root
 from shopmart.sources.landing import LandingIngest
+from shopmart.sources.store import read_if_exists
 from shopmart.streaming.runtime import run_until_caught_up
 
 
 def file_ingest_stream(lines: DataFrame, root: str) -> DataFrame:
     """Ingest landed files from a stream of their lines, each file exactly once.
 
-    Every micro-batch goes through :class:`LandingIngest`, which skips files
-    already committed and commits a batch only after its rows and quarantined
-    lines are written; with the streaming checkpoint this makes a restart
-    process each file exactly once. Micro-batches must carry whole files, as a
-    file source with ``maxFilesPerTrigger`` does.
+    A file's lines may arrive in several micro-batches. These are stored as they
+    come, each in a folder of its own that a repeated batch overwrites. Once the
+    stream has caught up, files are whole and go through :class:`LandingIngest`,
+    which takes each file once; a stop in between leaves the stored lines in place.
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
     job = LandingIngest(spark, f"{root.rstrip('/')}/ingest")
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        job.ingest(batch)
+    arrived = f"{root.rstrip('/')}/arrived"
 
-    query = (lines.writeStream.foreachBatch(ingest)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{arrived}/batch={batch_id}")
+
+    query = (lines.writeStream.foreachBatch(keep)
              .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
+    stored = read_if_exists(spark, arrived)
+    if stored is not None:
+        job.ingest(stored.drop("batch"))
     return job.events()

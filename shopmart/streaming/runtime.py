@@ -23,14 +23,17 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  files_per_trigger: int = 1) -> DataFrame:
     """Stream the files of table ``name`` under ``base_dir`` in file order.
 
-    Each trigger takes ``files_per_trigger`` new files, so a table landed as
-    many files streams in many micro-batches.
+    The table may be one file or a folder of part files. Each trigger takes
+    ``files_per_trigger`` new files, so a table landed as many files streams in
+    many micro-batches.
     """
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(base_dir))
+    path = table_path(base_dir, name)
+    table = spark.read.parquet(path)
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_trigger)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        # A file source reads folders only, so a single file is picked out of its folder.
+        return stream.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return stream.parquet(path)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:

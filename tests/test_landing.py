@@ -102,3 +102,21 @@ def test_ingest_restarts_without_duplicates(spark):
     assert {r.file_name for r in events.select("file_name").distinct().collect()} == {
         "a.csv", "c.csv"}
     assert job.quarantine().count() == 6
+
+
+def test_fields_keep_quotes_commas_and_length(spark):
+    from shopmart.functions.csv_fields import split_fields
+    long = "x," * 500_000
+    # Made-up lines with quotes in unusual places.
+    cases = {'ab"c,d"e,2': ['ab"c,d"e', "2"], '"a""b",c': ['a"b', "c"], '"a"b,c': ['"a"b', "c"],
+             ",,": ["", "", ""], f'1,"{long}",3': ["1", long, "3"], '"open,b': ['"open', "b"]}
+    rows = spark.createDataFrame([(line,) for line in cases], "line string")
+    got = {r[0]: r[1] for r in rows.select("line", split_fields(F.col("line"))).collect()}
+    assert got == cases
+
+
+def test_inferred_schema_reads_every_landed_line(spark, sf001):
+    from shopmart.plans import landing_jobs
+    frame = landing_jobs.infer_event_csv_schema(spark, sf001)
+    assert frame.columns[:3] == ["event_time", "event_type", "product_id"]
+    assert frame.count() > 3000

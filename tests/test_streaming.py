@@ -87,3 +87,16 @@ def test_streams_match_batch_and_survive_restart(spark, landed):
         assert_same_rows(spark_rows(got["dedup"]), spark_rows(want_dedup))
         assert_same_rows(spark_rows(got["whale"].select("user_id", "crossing_time", "events")),
                          spark_rows(want_whale))
+
+
+def test_folder_tables_stream_like_single_files(spark, sf001, tmp_path):
+    """Part files that split the landed files must lose no line and no event."""
+    from shopmart.plans import stream_jobs
+    for table in ("event_lines", "shop_events"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").limit(6000).coalesce(1).write.parquet(
+            f"{tmp_path}/one/{table}.parquet")
+        spark.read.parquet(f"{tmp_path}/one/{table}.parquet").repartition(3).write.parquet(
+            f"{tmp_path}/many/{table}.parquet")
+    for job in (stream_jobs.stream_file_ingest, stream_jobs.stream_minute_counts):
+        one, many = (sorted(map(str, job(spark, f"{tmp_path}/{d}").collect())) for d in ("one", "many"))
+        assert one == many and one

@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from shopmart.operators.layout import replicate_events
 from shopmart.operators import cleaning, whales
 from shopmart.sources.tables import EVENT_SCHEMA
 
@@ -71,7 +72,7 @@ def test_unclean_rows_are_dropped_before_counting(spark):
 
 
 def test_replication_changes_the_whales(spark):
-    rows = as_tuples(whales.whale_mart(events_df(spark), multiply=3))
+    rows = as_tuples(whales.whale_mart(replicate_events(events_df(spark), 3)))
     assert len(rows) == 8
     top = [r for r in rows if r[0] == 10 and r[3] == 1]
     assert top == [(10, 7, 156, 1, 5.05, 7.0, 1.0, 300)]
