@@ -229,3 +229,18 @@ def merge_latest_attributes(current: DataFrame | None, batch: DataFrame) -> Data
                 F.col("b.category_code").alias("category_code"),
                 F.col("b.brand").alias("brand"), F.col("b.price").alias("price"), "events")
     )
+
+
+def category_daily_price(clean: DataFrame) -> DataFrame:
+    """Mean, lowest and highest price per category and UTC day.
+
+    Days are reduced first; the category's overall mean then comes from its few days.
+    """
+    days = clean.groupBy("category_id", F.to_date("event_time").alias("day")).agg(
+        F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("_n"),
+        F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    category = Window.partitionBy("category_id")
+    return days.select(
+        "category_id", "day", (F.col("_sum") / F.col("_n")).alias("avg_price"), "min_price",
+        "max_price", (F.sum("_sum").over(category) / F.sum("_n").over(category))
+        .alias("baseline_avg_price"))

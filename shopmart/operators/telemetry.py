@@ -220,3 +220,18 @@ def stage_durations(stages: DataFrame) -> DataFrame:
         F.max(dur).alias("longest_stage_seconds"),
         F.sum("num_complete_tasks").cast("bigint").alias("tasks_completed"),
     )
+
+
+def run_step_regressions(runs: DataFrame, timings: DataFrame, factor: int = 2) -> DataFrame:
+    """Steps that took more than ``factor`` times their label's median time.
+
+    A repeated step counts with its last time. Times are compared as decimals, so
+    exactly ``factor`` times the median is no regression.
+    """
+    last = timings.groupBy("run_id", "stage").agg(F.max_by("seconds", "seq").alias("seconds"))
+    known = last.join(runs.select("run_id", "experiment", "multiply"), "run_id")
+    medians = known.groupBy("experiment", "stage").agg(F.median("seconds").alias("median_seconds"))
+    exact = "decimal(20,3)"
+    return (known.join(medians, ["experiment", "stage"])
+            .where(F.col("seconds").cast(exact) > factor * F.col("median_seconds").cast(exact))
+            .select("run_id", "stage", "experiment", "multiply", "seconds", "median_seconds"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmart.operators import cleaning, whales
+from shopmart.operators import catalog, cleaning, whales
 from shopmart.operators.layout import replicate_events
 from shopmart.session import checkpoint_root
 from shopmart.sources.tables import read_shop_events
@@ -85,6 +85,16 @@ def whale_mart_x3(spark: SparkSession, base_dir: str) -> DataFrame:
     return whales.whale_mart(replicate_events(_clean(spark, base_dir), 3))
 
 
+def load_test_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The load test's input: every clean event three times over."""
+    return replicate_events(_clean(spark, base_dir), 3)
+
+
+def category_daily_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price range per category and UTC day, next to the category's overall mean."""
+    return catalog.category_daily_price(_clean(spark, base_dir))
+
+
 def whale_mart_partitioned(spark: SparkSession, base_dir: str) -> DataFrame:
     """The mart in optimized mode: partitioned by user, cached, reported, released."""
     return whales.whale_mart_partitioned(_clean(spark, base_dir))

@@ -68,3 +68,9 @@ def step_time_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return tm.stage_durations(read_run_stages(spark, base_dir))
+
+
+def run_step_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs with a step that took more than twice its usual time."""
+    return tm.run_step_regressions(read_runs(spark, base_dir),
+                                   read_stage_timings(spark, base_dir))
