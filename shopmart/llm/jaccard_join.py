@@ -17,11 +17,12 @@ shared shingles, some two neighbours have no differing one between them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.llm.words import distinct, mix, shingles, word_hashes, word_runs
@@ -33,6 +34,8 @@ COUNTERS = 1 << 20
 RARE_WORDS = 24
 # Bits of a set's parity sketch: 64 times this number.
 SKETCH_WORDS = 16
+# Sets that meet under a key are told apart by their sketches folded to this many words.
+FOLDED_WORDS = 8
 # Comparison partners that a member of a large group gets at first.
 PIVOTS = 4
 
@@ -192,6 +195,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     first = stored(possible(named(met.where("set_id != pivot").select(
         F.col("set_id").alias("x"), F.col("pivot").alias("y")).distinct())), "first-pairs")
+
     def verified(pairs: DataFrame) -> DataFrame:
         ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         texts = stored(documents.join(stored(ends, "compared"), "doc_id")
@@ -207,11 +211,19 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         groups.withColumnRenamed("v", "node"), "node")
     open_keys = (placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low != high").select("key"))
-    apart = stored(placed.join(open_keys, "key").select("key", "node", "size", "label"), "apart")
-    other = apart.select("key", *[F.col(c).alias(f"{c}2") for c in ("node", "size", "label")])
+    bits = [f"bits{i}" for i in range(FOLDED_WORDS)]
+    folded = sketches.select("node", *[
+        reduce(Column.bitwiseXOR, [F.col("sketch")[j] for j in range(i, SKETCH_WORDS, FOLDED_WORDS)])
+        .alias(name) for i, name in enumerate(bits)])
+    apart = stored(placed.join(open_keys, "key").join(folded, "node")
+                   .select("key", "node", "size", "label", *bits), "apart")
+    other = apart.select("key", *[F.col(c).alias(f"{c}2") for c in apart.columns if c != "key"])
+    differing = reduce(Column.__add__, [
+        F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}2"))) for name in bits])
     rest = (apart.join(other, "key").where(
         (F.col("node") > F.col("node2")) & (F.col("label") != F.col("label2"))
-        & (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2")))
+        & (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2"))
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("size2"))))
         .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti"))
     more = stored(verified(stored(possible(rest), "more-pairs")), "more-links")
