@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.events import (is_type, normalized_type, seconds_between, utc_day,
                                        utc_week_monday)
 from shopmart.operators.ranking import global_rank
+from shopmart.session import checkpoint_root
 
 
 def daily_activity(clean: DataFrame) -> DataFrame:
@@ -105,18 +106,20 @@ def rfm_scores(clean: DataFrame, bins: int = 5) -> DataFrame:
 
     score = 1 + floor(bins * (r - 1) / n), r = 1 + users with a strictly worse
     value. Ranks come from :func:`global_rank`, so no step sorts all users in
-    one task.
+    one task. Buyers are stored once, so every rank sees the same sums; these are
+    rounded far below a cent, so equal spending ties.
     """
+    checkpoint_root(clean.sparkSession)
     latest = clean.select(F.max("event_time")).scalar()
     buyers = (
         clean.where(is_type("purchase"))
         .groupBy("user_id")
         .agg(F.max("event_time").alias("_last"),
              F.count(F.lit(1)).alias("frequency"),
-             F.sum("price").alias("monetary"))
+             F.round(F.sum("price"), 6).alias("monetary"))
         .withColumn("recency_days", seconds_between(latest, F.col("_last")) / F.lit(86400.0))
         .withColumn("_neg_recency", -F.col("recency_days"))
-    )
+    ).checkpoint()
     n = buyers.select(F.count(F.lit(1))).scalar()
     ranked = global_rank(buyers, "_neg_recency", "_rr")
     ranked = global_rank(ranked, "frequency", "_fr")

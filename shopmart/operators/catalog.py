@@ -158,13 +158,16 @@ def price_outliers(clean: DataFrame, k: float = 3.0) -> DataFrame:
 
 
 def brand_revenue_rank(clean: DataFrame, top: int = 3) -> DataFrame:
-    """The best-selling brands per category by purchase revenue (dense rank, ties share)."""
+    """The best-selling brands per category by purchase revenue (dense rank, ties share).
+
+    Revenue is rounded far below a cent, so equal revenues tie in whatever order prices were added.
+    """
     sales = (
         clean.where(is_type("purchase"))
         .withColumn("brand", normalized_brand())
         .where(F.col("brand").isNotNull())
         .groupBy("category_id", "brand")
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.round(F.sum("price"), 6).alias("revenue"))
     )
     w = Window.partitionBy("category_id").orderBy(F.desc("revenue"))
     return (sales.withColumn("brand_rank", F.dense_rank().over(w))

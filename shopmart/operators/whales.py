@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.functions.events import utc_week_monday
 from shopmart.operators.layout import MART_COLUMNS, cache_events, partition_by_user, row_count
 from shopmart.session import checkpoint_root
 
@@ -71,9 +72,12 @@ def whale_products(activity: DataFrame) -> DataFrame:
         F.count("user_id").alias("whale_interactions"))
 
 
-def rank_products(products: DataFrame) -> DataFrame:
-    """Rank within category by descending interactions; ties share a rank and leave gaps."""
-    w = Window.partitionBy("category_id").orderBy(F.desc("whale_interactions"))
+def rank_products(products: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rank within category by descending interactions; ties share a rank and leave gaps.
+
+    ``by`` names further columns that separate rankings, such as a week.
+    """
+    w = Window.partitionBy(*by, "category_id").orderBy(F.desc("whale_interactions"))
     return products.withColumn("rank", F.rank().over(w))
 
 
@@ -117,9 +121,9 @@ def preview_mart(mart: DataFrame, n: int = 10) -> DataFrame:
 # Single-scan pipeline
 # ---------------------------------------------------------------------------
 
-def interaction_counts(clean: DataFrame) -> DataFrame:
-    """One row per (user, category, product): events and price sum, min and max."""
-    return clean.groupBy("user_id", "category_id", "product_id").agg(
+def interaction_counts(clean: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (user, category, product) and ``by``: events and price sum, min and max."""
+    return clean.groupBy(*by, "user_id", "category_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("price").alias("price_sum"),
         F.min("price").alias("price_min"),
@@ -127,9 +131,20 @@ def interaction_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5) -> DataFrame:
+def products_of_whales(clean: DataFrame, threshold: int = 50) -> DataFrame:
+    """Whale events per (product, category) from one scan: events are counted before users are judged."""
+    counts = interaction_counts(clean).select("user_id", "category_id", "product_id", "n")
+    return (counts.withColumn("_total", F.sum("n").over(Window.partitionBy("user_id")))
+            .where(F.col("_total") > threshold)
+            .groupBy("product_id", "category_id").agg(F.sum("n").alias("whale_interactions")))
+
+
+def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """The mart from (user, category, product) counts, in one pass with no join.
 
+    With ``by``, one mart for each value of those columns.
+
     1. a window over each user's rows gives the user's event total (whale or not);
     2. one aggregate per (category, product) gives all-user counts and price
        statistics and the whale-only count;
@@ -139,25 +154,25 @@ def mart_from_counts(counts: DataFrame, threshold: int = 50, k: int = 5) -> Data
     Every stage after the first aggregate works on one row per distinct
     (user, category, product) or (category, product), never per event.
     """
-    user_total = F.sum("n").over(Window.partitionBy("user_id"))
+    user_total = F.sum("n").over(Window.partitionBy(*by, "user_id"))
     per_product = (
         counts.withColumn("_whale", user_total > threshold)
-        .groupBy("category_id", "product_id")
+        .groupBy(*by, "category_id", "product_id")
         .agg(F.sum("n").alias("_n"), F.sum("price_sum").alias("_ps"),
              F.min("price_min").alias("_min"), F.max("price_max").alias("_max"),
              F.sum(F.when(F.col("_whale"), F.col("n"))).alias("_wn"))
     )
-    cat = Window.partitionBy("category_id")
+    cat = Window.partitionBy(*by, "category_id")
     with_stats = per_product.select(
-        "category_id", "product_id",
+        *by, "category_id", "product_id",
         (F.col("_wn")).cast("bigint").alias("whale_interactions"),
         (F.sum("_ps").over(cat) / F.sum("_n").over(cat)).alias("avg_price"),
         F.max("_max").over(cat).alias("max_price"),
         F.min("_min").over(cat).alias("min_price"),
         (F.sum("_n").over(cat)).cast("bigint").alias("total_events"),
     ).where(F.col("whale_interactions").isNotNull())
-    ranked = top_products(rank_products(with_stats), k)
-    return ranked.select(*MART_COLUMNS_OUT)
+    ranked = top_products(rank_products(with_stats, by), k)
+    return ranked.select(*by, *MART_COLUMNS_OUT)
 
 
 def whale_mart(clean: DataFrame, threshold: int = 50, k: int = 5,
@@ -175,6 +190,13 @@ def whale_mart(clean: DataFrame, threshold: int = 50, k: int = 5,
     return mart_from_counts(interaction_counts(events), threshold, k)
 
 
+def whale_mart_by_week(clean: DataFrame, threshold: int = 50, k: int = 5) -> DataFrame:
+    """One whale mart per UTC week (``week_start``, a Monday), whales judged within the week."""
+    weekly = clean.select(utc_week_monday().alias("week_start"), *MART_COLUMNS)
+    by = ("week_start",)
+    return mart_from_counts(interaction_counts(weekly, by), threshold, k, by)
+
+
 def whale_mart_partitioned(clean: DataFrame, threshold: int = 50, k: int = 5,
                            partitions: int | None = None,
                            log=print) -> DataFrame:

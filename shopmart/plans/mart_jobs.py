@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmart.operators import catalog, cleaning, whales
 from shopmart.operators.layout import replicate_events
-from shopmart.session import checkpoint_root
+from shopmart.session import checkpoint_root, fresh_work_dir
+from shopmart.sources.store import write_by_day
 from shopmart.sources.tables import read_shop_events
 
 
@@ -49,10 +50,7 @@ def whale_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def whale_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    clean = _clean(spark, base_dir)
-    activity = whales.whale_activity(clean.select("user_id", "product_id", "category_id"),
-                                     _whales(clean))
-    return whales.whale_products(activity)
+    return whales.products_of_whales(_clean(spark, base_dir))
 
 
 def ranked_whale_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,6 +83,17 @@ def whale_mart_x3(spark: SparkSession, base_dir: str) -> DataFrame:
     return whales.whale_mart(replicate_events(_clean(spark, base_dir), 3))
 
 
+def whale_mart_by_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart of every UTC week, to see whether the whales' favourite products shift."""
+    return whales.whale_mart_by_week(_clean(spark, base_dir))
+
+
+def events_by_day_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean events into one folder per UTC day and read them back."""
+    path = fresh_work_dir(spark, "events-by-day")
+    return write_by_day(_clean(spark, base_dir), path)
+
+
 def load_test_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The load test's input: every clean event three times over."""
     return replicate_events(_clean(spark, base_dir), 3)

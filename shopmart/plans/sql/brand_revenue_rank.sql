@@ -5,7 +5,7 @@ WITH clean AS (
   WHERE product_id IS NOT NULL AND category_id IS NOT NULL AND price IS NOT NULL
     AND user_id IS NOT NULL AND NOT isnan(price)
 ),
-s AS (SELECT category_id, lower(trim(brand)) AS brand, count(*) AS purchases, sum(price) AS revenue
+s AS (SELECT category_id, lower(trim(brand)) AS brand, count(*) AS purchases, round(sum(price), 6) AS revenue
       FROM clean WHERE t = 'purchase' AND brand IS NOT NULL AND trim(brand) <> ''
       GROUP BY category_id, lower(trim(brand))),
 r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY category_id ORDER BY revenue DESC) AS INTEGER) AS brand_rank FROM s)

@@ -7,7 +7,7 @@ WITH clean AS (
 ),
 b AS (
   SELECT user_id, (epoch_us((SELECT max(event_time) FROM clean)) - epoch_us(max(event_time))) / 86400e6 AS recency_days,
-         count(*) AS frequency, sum(price) AS monetary
+         count(*) AS frequency, round(sum(price), 6) AS monetary
   FROM clean WHERE t = 'purchase' GROUP BY user_id
 ),
 n AS (SELECT count(*) AS n FROM b)

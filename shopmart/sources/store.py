@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 from pyspark.sql.utils import AnalysisException
 
+from shopmart.functions.events import utc_day
+
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at ``path``, or None when nothing has been written there yet."""
@@ -70,3 +73,15 @@ def commit_version(spark: SparkSession, df: DataFrame, path: str,
     spark.createDataFrame([(v,)], "version int").write.mode("append").parquet(
         f"{path.rstrip('/')}/_versions")
     return spark.read.parquet(target)
+
+
+def write_by_day(events: DataFrame, path: str) -> DataFrame:
+    """Write events into one folder per UTC day (``day=...``); return the whole table.
+
+    Days that ``events`` holds are replaced, other days stay. Rows are dealt out by
+    day, and adaptive execution splits days that are too large for one task.
+    """
+    dated = events.withColumn("day", utc_day())
+    (dated.hint("rebalance", "day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    return events.sparkSession.read.schema(events.schema.add("day", DateType())).parquet(path)

@@ -10,7 +10,10 @@ import numpy as np
 import pytest
 
 from conftest import duck
+from shopmart.operators.catalog import brand_revenue_rank
+from shopmart.operators.models import als_recommendations
 from shopmart.plans import insight_jobs
+from shopmart.sources.store import write_by_day
 
 CLEAN = """
   SELECT *, lower(trim(event_type)) AS t FROM shop_events
@@ -163,3 +166,32 @@ def test_models_produce_sane_output(spark, sf001):
     stats = scored.selectExpr("min(purchase_probability)", "max(purchase_probability)",
                               "count(*)").first()
     assert stats[2] > 0 and 0.0 <= stats[0] <= stats[1] <= 1.0
+
+
+def test_recommendations_keep_ids_beyond_32_bits(spark):
+    big = 2**40
+    rows = [(big + u, 19 * 10**17 + p, "view") for u in range(6) for p in range(4) if (u + p) % 2]
+    clean = spark.createDataFrame(rows, "user_id long, product_id long, event_type string")
+    found = als_recommendations(clean, k=2, rank=2, max_iter=2).collect()
+    assert {r.user_id for r in found} == {big + u for u in range(6)}
+    assert {r.product_id for r in found} <= {19 * 10**17 + p for p in range(4)}
+
+
+def test_equal_revenues_tie_in_any_order_of_addition(spark):
+    rows = [(1, brand, "purchase", price) for brand, prices in
+            (("a", (0.1, 0.2, 0.3)), ("b", (0.3, 0.2, 0.1)), ("c", (0.5,))) for price in prices]
+    sales = spark.createDataFrame(
+        rows, "category_id long, brand string, event_type string, price double").coalesce(1)
+    ranks = {r.brand: r.brand_rank for r in brand_revenue_rank(sales).collect()}
+    assert ranks == {"a": 1, "b": 1, "c": 2}
+
+
+def test_a_day_written_again_is_replaced(spark, tmp_path):
+    def events(*rows):
+        return spark.createDataFrame(rows, "at string, n int").selectExpr(
+            "to_timestamp(at) as event_time", "n")
+
+    path = str(tmp_path / "events")
+    write_by_day(events(("2026-03-01 23:59:59", 1), ("2026-03-02 00:00:00", 2)), path)
+    table = write_by_day(events(("2026-03-02 12:00:00", 3)), path)
+    assert {(str(r.day), r.n) for r in table.collect()} == {("2026-03-01", 1), ("2026-03-02", 3)}
