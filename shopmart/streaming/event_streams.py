@@ -3,7 +3,7 @@
 Each ``*_stream`` function attaches to a streaming DataFrame of raw events,
 runs it until it has caught up with the input and returns the stored result.
 State lives under ``root``: ``root/checkpoint`` is the streaming checkpoint,
-``root/table`` the result; calling again with the same ``root`` after a stop
+``root/table`` the stored rows or partial results; calling again with the same ``root`` after a stop
 resumes without losing or repeating rows.
 """
 
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from shopmart.functions.events import is_clean, is_type, normalized_type
 from shopmart.sources import store
 from shopmart.sources.tables import EVENT_COLUMNS
-from shopmart.streaming.runtime import MergeSink, merge_stream, run_until_caught_up
+from shopmart.streaming.runtime import (read_partials, reduce_stream, run_until_caught_up,
+                                        store_partial)
 
 WHALE_THRESHOLD = 50
 VISIT_GAP_MICROS = 30 * 60 * 1_000_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _table(root: str) -> str:
@@ -29,52 +32,40 @@ def _checkpoint(root: str) -> str:
     return f"{root.rstrip('/')}/checkpoint"
 
 
-def _result(spark, root: str) -> DataFrame:
-    return store.read_current(spark, _table(root))
-
-
 # --- minute counts ---------------------------------------------------------
 
-def _merge_minute_counts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    partial = (
+def _minute_counts(batch: DataFrame) -> DataFrame:
+    return (
         batch.select(F.window("event_time", "1 minute").alias("w"),
                      normalized_type().alias("event_type"))
         .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                  "event_type")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    if current is None:
-        return partial
-    return (current.unionByName(partial)
-            .groupBy("window_start", "window_end", "event_type")
-            .agg(F.sum("events").cast("bigint").alias("events")))
 
 
 def minute_counts_stream(events: DataFrame, root: str) -> DataFrame:
     """Events per one-minute window and event type; late rows are added, never dropped."""
-    merge_stream(events, _table(root), _merge_minute_counts, _checkpoint(root))
-    return _result(events.sparkSession, root)
+    counts = reduce_stream(events, _table(root), _minute_counts, _checkpoint(root))
+    return (counts.groupBy("window_start", "window_end", "event_type")
+            .agg(F.sum("events").alias("events")))
 
 
 # --- category revenue ------------------------------------------------------
 
-def _merge_category_revenue(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    partial = (
+def _category_revenue(batch: DataFrame) -> DataFrame:
+    return (
         batch.where(is_clean() & is_type("purchase"))
         .groupBy("category_id")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue"))
     )
-    if current is None:
-        return partial
-    return (current.unionByName(partial).groupBy("category_id")
-            .agg(F.sum("purchases").cast("bigint").alias("purchases"),
-                 F.sum("revenue").alias("revenue")))
 
 
 def category_revenue_stream(events: DataFrame, root: str) -> DataFrame:
     """Running purchase count and revenue per category, updated after every micro-batch."""
-    merge_stream(events, _table(root), _merge_category_revenue, _checkpoint(root))
-    return _result(events.sparkSession, root)
+    revenue = reduce_stream(events, _table(root), _category_revenue, _checkpoint(root))
+    return revenue.groupBy("category_id").agg(F.sum("purchases").alias("purchases"),
+                                              F.sum("revenue").alias("revenue"))
 
 
 # --- user visits -----------------------------------------------------------
@@ -101,7 +92,7 @@ def merge_visits(intervals: DataFrame) -> DataFrame:
         F.sum("events").cast("bigint").alias("events")).drop("_visit")
 
 
-def _merge_user_visits(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def _user_visits(batch: DataFrame) -> DataFrame:
     # Events of a user within one gap-long time bucket are always one visit, so
     # the batch is first reduced to one interval per (user, bucket).
     bucket = F.floor(F.unix_micros("event_time") / F.lit(VISIT_GAP_MICROS))
@@ -112,21 +103,16 @@ def _merge_user_visits(current: DataFrame | None, batch: DataFrame) -> DataFrame
              F.count(F.lit(1)).alias("events"))
         .drop("_bucket")
     )
-    if current is None:
-        return merge_visits(points)
-    touched = points.select("user_id").distinct()
-    affected = current.join(touched, "user_id", "left_semi")
-    untouched = current.join(touched, "user_id", "left_anti")
-    return untouched.unionByName(merge_visits(affected.unionByName(points)))
+    return merge_visits(points)
 
 
 def user_visits_stream(events: DataFrame, root: str) -> DataFrame:
     """Visits per user with a 30-minute inactivity gap, kept exact under any lateness.
 
-    Only the users present in a micro-batch have their visits rebuilt.
+    Every micro-batch stores its own visits; visits of several batches that
+    touch are one.
     """
-    merge_stream(events, _table(root), _merge_user_visits, _checkpoint(root))
-    return _result(events.sparkSession, root)
+    return merge_visits(reduce_stream(events, _table(root), _user_visits, _checkpoint(root)))
 
 
 # --- dedup -----------------------------------------------------------------
@@ -135,7 +121,7 @@ def dedup_stream(events: DataFrame, root: str) -> DataFrame:
     """Pass each distinct event row on once, however late its repeat arrives.
 
     Streaming deduplication keeps every key seen in the state store (no
-    watermark, so no repeat is ever let through). The price key maps every NaN
+    watermark, so no repeat is ever let through), on disk rather than in memory. The price key maps every NaN
     to one NaN and -0.0 to 0.0 so equal rows have equal keys. Output goes to an
     append-only Parquet table whose commit log makes the sink exactly-once.
     """
@@ -145,54 +131,41 @@ def dedup_stream(events: DataFrame, root: str) -> DataFrame:
     deduped = (events.withColumn("_price_key", price_key)
                .dropDuplicates(keys).select(*EVENT_COLUMNS))
     out = _table(root)
-    query = (deduped.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", _checkpoint(root))
-             .outputMode("append").trigger(availableNow=True).start())
+    spark = events.sparkSession
+    # A query keeps the settings it started with.
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        query = (deduped.writeStream.format("parquet").option("path", out)
+                 .option("checkpointLocation", _checkpoint(root))
+                 .outputMode("append").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, usual)
     run_until_caught_up(query)
-    return events.sparkSession.read.parquet(out)
+    return spark.read.parquet(out)
 
 
 # --- whale alerts ----------------------------------------------------------
 
-def _merge_whale_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per user: clean events so far and the 51 earliest event times (bounded)."""
+def _clean_event_counts(batch: DataFrame) -> DataFrame:
+    """Per user: clean events and the 51 earliest event times (bounded)."""
     keep = WHALE_THRESHOLD + 1
     clean = batch.where(is_clean()).select("user_id", "event_time")
     w = Window.partitionBy("user_id").orderBy("event_time")
     earliest = (
         clean.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= keep)
-        .groupBy("user_id").agg(F.collect_list("event_time").alias("_times"))
+        .groupBy("user_id").agg(F.array_sort(F.collect_list("event_time")).alias("earliest"))
     )
     counts = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
-    partial = counts.join(earliest, "user_id").select(
-        "user_id", "events", F.slice(F.array_sort("_times"), 1, keep).alias("earliest"))
-    if current is None:
-        return partial
-    return (
-        current.unionByName(partial).groupBy("user_id")
-        .agg(F.sum("events").cast("bigint").alias("events"),
-             F.flatten(F.collect_list("earliest")).alias("_all"))
-        .select("user_id", "events", F.slice(F.array_sort("_all"), 1, keep).alias("earliest"))
-    )
-
-
-class _WhaleAlertSink(MergeSink):
-    """Merge the batch into the per-user state, then append users who just crossed."""
-
-    def __init__(self, state_path: str, alerts_path: str):
-        super().__init__(state_path, _merge_whale_state)
-        self.alerts_path = alerts_path
+    return counts.join(earliest, "user_id")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch, batch_id)
-        spark = batch.sparkSession
-        crossed = _crossings(store.read_current(spark, self.path))
-        store.append_new_keys(spark, crossed.select("user_id", "crossing_time"),
-                              self.alerts_path, ["user_id"])
 
-
-def _crossings(state: DataFrame) -> DataFrame:
-    return (state.where(F.col("events") > WHALE_THRESHOLD)
+def _crossings(counts: DataFrame) -> DataFrame:
+    """Users over the threshold in all batches together, and when they crossed it."""
+    totals = counts.groupBy("user_id").agg(
+        F.sum("events").alias("events"),
+        F.array_sort(F.flatten(F.collect_list("earliest"))).alias("earliest"))
+    return (totals.where(F.col("events") > WHALE_THRESHOLD)
             .select("user_id", F.element_at("earliest", WHALE_THRESHOLD + 1)
                     .alias("crossing_time"), "events"))
 
@@ -200,18 +173,25 @@ def _crossings(state: DataFrame) -> DataFrame:
 def whale_alerts_stream(events: DataFrame, root: str) -> DataFrame:
     """One alert per user whose clean events exceed 50.
 
-    After every micro-batch, users who crossed the threshold are appended to
-    ``root/alerts`` unless already there, so each user is alerted once, also
-    across restarts. The returned table gives, per alerted user, the 51st clean
-    event in event-time order (independent of arrival order) and the user's
-    clean events so far.
+    After every micro-batch, those of its users who crossed the threshold are
+    appended to ``root/alerts`` unless already there, so each user is alerted
+    once, also across restarts. The returned table gives, per alerted user, the
+    51st clean event in event-time order (independent of arrival order) and the
+    user's clean events so far.
     """
     spark = events.sparkSession
-    alerts_path = f"{root.rstrip('/')}/alerts"
-    query = (events.writeStream.foreachBatch(_WhaleAlertSink(_table(root), alerts_path))
+    table, alerts = _table(root), f"{root.rstrip('/')}/alerts"
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        active = store_partial(_clean_event_counts(batch), table, batch_id).select("user_id")
+        counts = read_partials(batch.sparkSession, table).join(active, "user_id", "left_semi")
+        store.append_new_keys(batch.sparkSession,
+                              _crossings(counts).select("user_id", "crossing_time"),
+                              alerts, ["user_id"])
+
+    query = (events.writeStream.foreachBatch(alert)
              .option("checkpointLocation", _checkpoint(root))
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    state = _result(spark, root)
-    alerted = spark.read.parquet(alerts_path).select("user_id")
-    return _crossings(state).join(alerted, "user_id", "left_semi")
+    alerted = spark.read.parquet(alerts).select("user_id")
+    return _crossings(read_partials(spark, table)).join(alerted, "user_id", "left_semi")

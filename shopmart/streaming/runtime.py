@@ -1,11 +1,10 @@
-"""Shared plumbing for the streaming jobs: sources, exactly-once merge sinks, runs.
+"""Shared plumbing for the streaming jobs: sources, exactly-once storage of partial results, runs.
 
 Jobs that must never drop a late row keep their running result in a stored
 table instead of in watermark-bounded streaming state. Each micro-batch is
-reduced to a small partial result and merged into the table by
-:class:`MergeSink`. The table is versioned by micro-batch id and a version is
-recorded only after it is fully written, so a batch replayed after a stop is
-recognised and skipped: nothing is lost and nothing is counted twice.
+reduced to a small partial result in a folder of its own, and readers combine
+the partial results. A batch repeated after a stop overwrites its own folder:
+nothing is lost, nothing is counted twice, and no batch rewrites earlier ones.
 """
 
 from __future__ import annotations
@@ -15,17 +14,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopmart.sources import store
 from shopmart.sources.tables import table_path
 
+# Files of a stored table that one micro-batch takes.
+FILES_PER_TRIGGER = 256
+
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Stream the files of table ``name`` under ``base_dir`` in file order.
 
     The table may be one file or a folder of part files. Each trigger takes
-    ``files_per_trigger`` new files, so a table landed as many files streams in
-    many micro-batches.
+    up to ``files_per_trigger`` new files, so a large table streams in many
+    micro-batches.
     """
     path = table_path(base_dir, name)
     table = spark.read.parquet(path)
@@ -43,25 +44,16 @@ def stream_folder(spark: SparkSession, folder: str, schema, files_per_trigger: i
             .parquet(folder))
 
 
-class MergeSink:
-    """foreachBatch sink that folds each micro-batch into a versioned table.
-
-    ``merge(current, batch)`` returns the new table from the current one (None
-    before the first batch) and the micro-batch rows.
-    """
+def store_partial(partial: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's partial result under ``path``, replacing an earlier try; read it back."""
+    target = f"{path}/batch={batch_id}"
+    partial.write.mode("overwrite").parquet(target)
+    return partial.sparkSession.read.parquet(target)
 
-    def __init__(self, path: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame]):
-        self.path = path
-        self.merge = merge
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = store.current_version(spark, self.path)
-        if done is not None and batch_id + 1 <= done:
-            return
-        current = store.read_current(spark, self.path)
-        store.commit_version(spark, self.merge(current, batch), self.path,
-                             version=batch_id + 1)
+def read_partials(spark: SparkSession, path: str) -> DataFrame:
+    """The partial results of all micro-batches so far."""
+    return spark.read.parquet(path).drop("batch")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -72,11 +64,15 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def merge_stream(stream: DataFrame, path: str,
-                 merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                 checkpoint: str) -> None:
-    """Run ``stream`` to the end of its input through a :class:`MergeSink` at ``path``."""
-    query = (stream.writeStream.foreachBatch(MergeSink(path, merge))
+def reduce_stream(stream: DataFrame, path: str, reduce: Callable[[DataFrame], DataFrame],
+                  checkpoint: str) -> DataFrame:
+    """Run ``stream`` to the end of its input; return the partial results of all micro-batches."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        store_partial(reduce(batch), path, batch_id)
+
+    query = (stream.writeStream.foreachBatch(keep)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
+    return read_partials(stream.sparkSession, path)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, spark_rows
 from shopmart.operators import cleaning, sessions, whales
 from shopmart.sources.tables import read_shop_events
-from shopmart.streaming import event_streams
-from shopmart.streaming.runtime import stream_folder
+from shopmart.streaming import event_streams, landing_streams
+from shopmart.streaming.runtime import read_partials, store_partial, stream_folder, stream_table
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +100,16 @@ def test_folder_tables_stream_like_single_files(spark, sf001, tmp_path):
     for job in (stream_jobs.stream_file_ingest, stream_jobs.stream_minute_counts):
         one, many = (sorted(map(str, job(spark, f"{tmp_path}/{d}").collect())) for d in ("one", "many"))
         assert one == many and one
+    for stream, table in ((landing_streams.file_ingest_stream, "event_lines"),
+                          (event_streams.minute_counts_stream, "shop_events")):
+        one, many = (sorted(map(str, stream(
+            stream_table(spark, f"{tmp_path}/{d}", table, files_per_trigger=1),
+            f"{tmp_path}/{d}-{table}").collect())) for d in ("one", "many"))
+        assert one == many and one
+
+
+def test_a_repeated_batch_replaces_its_own_result(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    for rows, batch_id in ((5, 0), (7, 1), (7, 1)):
+        store_partial(spark.range(rows), path, batch_id)
+    assert read_partials(spark, path).count() == 12
