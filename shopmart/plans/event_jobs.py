@@ -144,13 +144,16 @@ def product_latest_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The week list is a handful of dates; each merge is a distributed job.
     """
-    clean = _clean(spark, base_dir).withColumn("_week", utc_week_monday())
+    clean = _clean(spark, base_dir)
     table_dir = fresh_work_dir(spark, "product_latest_attributes")
-    weeks = [r[0] for r in clean.select("_week").distinct().orderBy("_week").collect()]
+    weeks = [r[0] for r in clean.select(utc_week_monday().alias("week")).distinct()
+             .orderBy("week").collect()]
     result = None
     for week in weeks:
-        batch = clean.where(F.col("_week") == F.lit(week)).drop("_week")
-        result = merge_product_attributes(spark, batch, table_dir)
-    if result is None:
-        return catalog.latest_attributes(clean.drop("_week"))
-    return result
+        # A range of plain values, so that the scan skips other weeks.
+        start = F.to_timestamp(F.lit(f"{week} 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+        within = F.col("event_time").isNull() if week is None else (
+            (F.col("event_time") >= start)
+            & (F.col("event_time") < start + F.expr("INTERVAL 168 HOURS")))
+        result = merge_product_attributes(spark, clean.where(within), table_dir)
+    return catalog.latest_attributes(clean) if result is None else result

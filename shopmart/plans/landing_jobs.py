@@ -118,7 +118,10 @@ def user_profiles_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     weeks = [r[0] for r in lines.select(week.alias("w")).distinct().orderBy("w").collect()]
     result = None
     for w in weeks:
-        result = update_user_profiles(spark, lines.where(week <= F.lit(w)), root)
+        # A range of plain values, so that the scan skips other weeks.
+        landed = (F.col("landed_at") >= F.lit(w)) & (
+            F.col("landed_at") < F.lit(w) + F.expr("INTERVAL 7 DAYS"))
+        result = update_user_profiles(spark, lines.where(landed), root)
     return result
 
 
