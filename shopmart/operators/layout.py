@@ -33,9 +33,14 @@ def default_partitions(spark) -> int:
 
 
 def partition_by_user(events: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition events on user_id so per-user aggregates need no further shuffle."""
+    """Hash-partition events on user_id so per-user aggregates need no further shuffle.
+
+    Adaptive execution splits a partition that one very active user makes too
+    large (for cached events, in sessions from ``build_session``); later per-user
+    steps then shuffle their partial results again.
+    """
     n = partitions or default_partitions(events.sparkSession)
-    return events.repartition(n, "user_id")
+    return events.hint("rebalance", n, "user_id")
 
 
 def cache_events(events: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from shopmart.operators import cleaning, layout, whales
 from shopmart.operators.layout import replicate_events
-from shopmart.operators import cleaning, whales
 from shopmart.sources.tables import EVENT_SCHEMA
 
 # (user_id, product_id, category_id, price, copies): users 1 (51 events) and 5 (52)
@@ -135,6 +135,30 @@ def test_optimized_mode_shuffles_only_after_the_user_steps(spark, sf001):
     assert physical.count("hashpartitioning(user_id") == 1
 
 
+def test_optimized_mode_splits_a_hot_user(spark):
+    """A crawler with most of the rows is spread over several cached partitions."""
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        events = spark.range(0, 200_000, 1, 8).selectExpr(
+            "if(id % 10 < 7, 1, id) as user_id", "id as product_id", "id % 5 as category_id",
+            "cast(id % 90 as double) as price")
+        cached = layout.cache_events(layout.partition_by_user(events, 8))
+        assert layout.row_count(cached) == 200_000
+        parts = cached.where("user_id = 1").select(F.spark_partition_id()).distinct().count()
+        mart = whales.mart_from_counts(whales.interaction_counts(cached))
+        plain = whales.whale_mart(events)
+        assert parts > 1
+        assert mart.exceptAll(plain).isEmpty() and plain.exceptAll(mart).isEmpty()
+        cached.unpersist()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def test_preview_is_a_top_n(spark):
     head = whales.order_mart(whales.whale_mart(events_df(spark))).limit(10)
     assert "TakeOrderedAndProject" in _plan(head)
