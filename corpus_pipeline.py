@@ -23,12 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that stand in an earlier one.
+    """Documents without passages that stand in an earlier one; near copies go as a whole.
 
-    A document of which less than a fifth would be left is a copy rather than a
-    text with a shared passage. It stays whole for the next stage, which compares whole texts.
+    They go first, while their texts are complete: cut, they would no longer resemble what
+    they copy, and a passage could be left only in a copy that is dropped later.
     """
-    kept = line_dedup.remove_repeated_lines(docs, min_rest=0.2)
+    kept = line_dedup.remove_repeated_lines(keep_one_of_similar(spark, docs, sf_dir), min_rest=0.2)
     changed = kept.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text"))
                               .otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
