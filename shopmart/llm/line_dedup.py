@@ -1,9 +1,7 @@
 """Removal of multi-line passages that repeat across documents, in DataFrame functions only.
 
-A rolling hash over line hashes cuts every text into chunks of lines. Cuts depend on
-the lines around them alone, so a passage is cut alike wherever it stands. Its
-first and last chunk may also hold lines of the surroundings; therefore every run
-of lines inside a chunk is compared, not just the whole chunk.
+Every pair of neighbouring lines is compared, wherever it stands. If a longer passage
+repeats, so do all its pairs, and none of its lines is missed.
 """
 
 from __future__ import annotations
@@ -13,9 +11,6 @@ from pyspark.sql import functions as F
 
 from shopmart.session import fresh_work_dir
 
-# Lines per chunk on average, and lines of the longest run compared.
-CHUNK_LINES = 4
-RUN_LINES = 8
 # A single line counts as a passage from this many characters on.
 LONG_LINE = 160
 
@@ -25,25 +20,17 @@ def _lines(text: Column) -> Column:
 
 
 def _runs(documents: DataFrame) -> DataFrame:
-    """Every comparable run of lines: doc_id, first and last line (from 1), hashes, fingerprint."""
-    lines = (documents.where("doc_id is not null and text is not null")
-             .select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "body"))
-             .select("doc_id", "line", F.xxhash64("body").alias("hash"),
-                     (F.length("body") >= LONG_LINE).alias("long")))
-    order = Window.partitionBy("doc_id").orderBy("line")
-    rolling = F.col("hash").bitwiseXOR(F.shiftleft(F.lag("hash", 1, 0).over(order), 1))
-    ends = (F.pmod(F.shiftright(rolling, 7), F.lit(CHUNK_LINES)) == 0).cast("int")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    ahead = (Window.partitionBy("doc_id", "chunk").orderBy("line")
-             .rowsBetween(Window.currentRow, RUN_LINES - 1))
-    return (lines.withColumn("ends", ends)
-            .withColumn("chunk", F.coalesce(F.sum("ends").over(earlier), F.lit(0)))
-            .withColumn("ahead", F.collect_list("hash").over(ahead))
-            .withColumn("size", F.explode(F.sequence(F.lit(1), F.size("ahead"))))
-            .where("size > 1 or long")
-            .select("doc_id", (F.col("line") + 1).alias("first"),
-                    (F.col("line") + F.col("size")).alias("last"),
-                    F.slice("ahead", F.lit(1), F.col("size")).alias("hashes"))
+    """All pairs of lines and long lines: doc_id, first and last line (from 1), hashes, fingerprint."""
+    pairs = F.arrays_zip(F.col("lines").alias("body"),
+                         F.slice("lines", F.lit(2), F.size("lines")).alias("next"))
+    one, two = F.xxhash64("pair.body"), F.xxhash64("pair.next")
+    return (documents.where("doc_id is not null and text is not null")
+            .select("doc_id", _lines(F.col("text")).alias("lines"))
+            .select("doc_id", F.posexplode(pairs).alias("line", "pair"))
+            .select("doc_id", (F.col("line") + 1).alias("first"), F.explode(F.array_compact(F.array(
+                F.when(F.col("pair.next").isNotNull(), F.array(one, two)),
+                F.when(F.length("pair.body") >= LONG_LINE, F.array(one))))).alias("hashes"))
+            .withColumn("last", F.col("first") + F.size("hashes") - 1)
             .withColumn("fingerprint", F.xxhash64("hashes")))
 
 

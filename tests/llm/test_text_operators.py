@@ -70,7 +70,7 @@ def test_repeated_passage_is_removed_after_its_first_place(spark):
     for i in range(2, 6):
         left = result[i].text.split("\n")
         assert [line for line in left if line in own[i]] == own[i]
-        assert len([line for line in left if line in passage]) <= 1
+        assert not [line for line in left if line in passage]
     assert result[7].text is None and result[8].text == "" and result[None].text == "a\nb"
 
 
