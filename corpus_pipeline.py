@@ -28,7 +28,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     They go first, while their texts are complete: cut, they would no longer resemble what
     they copy, and a passage could be left only in a copy that is dropped later.
     """
-    kept = line_dedup.remove_repeated_lines(keep_one_of_similar(spark, docs, sf_dir), min_rest=0.2)
+    kept = line_dedup.remove_repeated_lines(keep_one_of_similar(spark, docs, sf_dir))
     changed = kept.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text"))
                               .otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)

@@ -77,12 +77,11 @@ def _joined_ranges(runs: DataFrame) -> DataFrame:
                                    .alias("ranges")))
 
 
-def remove_repeated_lines(documents: DataFrame, min_rest: float = 0.0) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated passages, plus ``removed_lines``, their number.
 
     Texts that lose nothing stay as they are, null and empty ones included; a text
-    made of copies only becomes empty. A text that would keep less than ``min_rest`` of
-    its lines stays whole. Rows without a doc_id stay. Repeated doc_ids
+    made of copies only becomes empty. Rows without a doc_id stay. Repeated doc_ids
     are treated as one document. Columns named like the result's are replaced.
     """
     found = repeated_passages(documents).withColumnRenamed("doc_id", "_copy_of")
@@ -96,10 +95,9 @@ def remove_repeated_lines(documents: DataFrame, min_rest: float = 0.0) -> DataFr
     rest = F.flatten(F.transform(F.concat(removed, F.array(F.lit(None))), kept))
     count = F.coalesce(
         F.aggregate(removed, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
-    changed = (count > 0) & (F.size(lines) - count >= min_rest * F.size(lines))
     columns = [c for c in documents.columns if c not in ("text", "lines", "removed_lines", "removed")]
     return (documents.select(*columns, _lines(F.col("text")).alias("lines"))
             .join(found, F.col("doc_id") == F.col("_copy_of"), "left")
             .select(*columns,
-                    F.array_join(F.when(changed, rest).otherwise(lines), "\n").alias("text"),
-                    F.when(changed, count).otherwise(0).alias("removed_lines")))
+                    F.array_join(F.when(count > 0, rest).otherwise(lines), "\n").alias("text"),
+                    count.alias("removed_lines")))

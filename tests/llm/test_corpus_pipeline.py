@@ -22,3 +22,10 @@ def test_near_copies_do_not_survive_the_removal_of_lines(spark):
     cut = after_line_stage(spark, {1: original, 2: edited + shared, 3: own + shared, 4: original})
     kept = corpus_pipeline.keep_one_of_similar(spark, cut, "").collect()
     assert {r.doc_id: r.text.split("\n") for r in kept} == {1: original, 3: own + shared}
+
+
+def test_a_text_made_of_several_others_keeps_only_its_own_lines(spark):
+    texts = {i: lines(i, 4) for i in (1, 2, 3)}
+    own = lines(4, 1)
+    cut = after_line_stage(spark, texts | {4: texts[1] + texts[2] + own + texts[3]}).collect()
+    assert {r.doc_id: r.text.split("\n") for r in cut} == texts | {4: own}
