@@ -29,7 +29,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
 
     r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/W(u) + D/N), D the rank held by
     nodes without out-edges. Iterates until the largest change of any rank
-    between checks is below ``tol`` times the smallest possible rank.
+    between checks is below ``tol`` times the smallest possible rank; raises an
+    error if ``max_iter`` iterations do not get there.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -65,6 +66,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"PageRank has not converged after {max_iter} iterations")
     return ranks.select(F.col("node").alias("product_id"), F.col("rank").alias("pagerank"))
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from conftest import duck
+from shopmart.operators import graph
 from shopmart.operators.catalog import brand_revenue_rank
 from shopmart.operators.models import als_recommendations
 from shopmart.plans import insight_jobs
@@ -156,6 +157,12 @@ def test_pagerank_matches_linear_solve(spark, sf001, con):
         assert abs(got[v] - r[i]) <= 1e-3 * r[i], (v, got[v], r[i])
 
 
+def test_unfinished_pagerank_is_an_error(spark):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "src long, dst long, w long")
+    with pytest.raises(RuntimeError, match="converged"):
+        graph.pagerank(edges, max_iter=1)
+
+
 def test_models_produce_sane_output(spark, sf001):
     segments = insight_jobs.user_kmeans_segments(spark, sf001)
     assert segments.select("segment").distinct().count() == 5
