@@ -2,7 +2,8 @@
 
 A seed is a fixed mask over consecutive words: words under a 0 may differ. Seed
 hashes of documents meet those of the benchmark; around every hit, both texts
-are laid side by side and the overlap is measured, substitutions included.
+are laid side by side and the overlap is measured, substitutions included. Items
+shorter than every seed are found by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from shopmart.session import fresh_work_dir
 SEEDS = ("1110111", "11011011", "110101011", "1011001011")
 # Benchmark seeds mark this many bits, which let documents drop most of theirs at once.
 FILTER_BITS = 24
-# An overlap has at least so many equal words; a differing word costs this many equal ones.
+SHORTEST = min(map(len, SEEDS))
+# An overlap has at least so many equal words, or all of a shorter item; a differing word costs this many equal ones.
 MIN_EQUAL = 10
 MISMATCH = 2
 
@@ -39,31 +41,40 @@ def seed_hashes(words: np.ndarray, seed: str, number: int) -> np.ndarray:
     return mix(total).view(np.int64)
 
 
-def _seeds(texts: DataFrame, id_col: str, marked: np.ndarray | None = None) -> DataFrame:
-    """Rows (seed, id, word) of all texts; with ``marked``, only seeds whose bit is set."""
+def _seeds(texts: DataFrame, id_col: str, marked: np.ndarray | None = None,
+           short: tuple[int, ...] = ()) -> DataFrame:
+    """Rows (seed, id, word, size) of all texts; size is the number of words a seed spans.
+
+    Texts shorter than every seed are hashed whole. With ``marked``, only seeds whose bit is
+    set are given, and the first place of every run of as many words as ``short`` names.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(marked)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if shared.value is None else np.unpackbits(shared.value).view(bool)
         for batch in batches:
-            ids, seeds, places = [], [], []
+            ids, seeds, places, sizes = [], [], [], []
             for key, text in zip(batch.id, batch.text):
                 words = word_hashes(text)
-                for number, seed in enumerate(SEEDS):
+                whole = short if bits is not None else {len(words)} & set(range(1, SHORTEST))
+                for number, seed in [*enumerate(SEEDS), *((len(SEEDS), "1" * n) for n in whole)]:
                     hashes = seed_hashes(words, seed, number)
                     at = np.arange(len(hashes))
                     if bits is not None:
                         at = np.flatnonzero(bits[hashes.view(np.uint64)
                                                  >> np.uint64(64 - FILTER_BITS)])
+                        if number == len(SEEDS):
+                            at = at[np.unique(hashes[at], return_index=True)[1]]
                     ids.append(np.full(len(at), key))
                     seeds.append(hashes[at])
                     places.append(at)
+                    sizes.append(np.full(len(at), len(seed)))
             yield pd.DataFrame({"seed": np.concatenate(seeds), "id": np.concatenate(ids),
-                                "word": np.concatenate(places)})
+                                "word": np.concatenate(places), "size": np.concatenate(sizes)})
 
     rows = texts.where(F.col(id_col).isNotNull() & F.col("text").isNotNull())
     return rows.select(F.col(id_col).cast("long").alias("id"), "text").mapInPandas(
-        find, "seed long, id long, word int")
+        find, "seed long, id long, word int, size int")
 
 
 def best_overlap(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -81,16 +92,19 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Overlaps between documents and benchmark items, one row per pair.
 
     Columns: doc_id, item_id, first_word, last_word (from 0) and equal_words of the
-    pair's best overlap. Null and empty texts, null ids and items shorter than
-    ``MIN_EQUAL`` words overlap with nothing. Repeated rows give no extra rows;
+    pair's best overlap. Null and empty texts and null ids overlap with nothing; items
+    shorter than ``MIN_EQUAL`` words only with documents that hold all of them. Repeated rows give no extra rows;
     equally good overlaps resolve to the first. Other columns are ignored.
     """
     spark = documents.sparkSession
     seeds = _seeds(benchmark.withColumnRenamed("item_id", "_item"), "_item")
-    used = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("bit")).distinct()
+    used = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("bit"),
+                        "size").distinct().toPandas()
+    short = tuple(int(n) for n in used["size"].unique() if n < SHORTEST)
     marked = np.zeros(1 << FILTER_BITS, bool)
-    marked[used.toPandas().bit.to_numpy().astype(np.int64)] = True
-    hits = (_seeds(documents, "doc_id", np.packbits(marked)).withColumnRenamed("id", "doc_id")
+    marked[used.bit.to_numpy().astype(np.int64)] = True
+    hits = (_seeds(documents, "doc_id", np.packbits(marked), short)
+            .select("seed", F.col("id").alias("doc_id"), "word")
             .join(seeds.select("seed", F.col("id").alias("item_id"), F.col("word").alias("at")),
                   "seed"))
     path = fresh_work_dir(spark, "benchmark-hits")
@@ -102,20 +116,21 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                              F.col("text").alias("item")).distinct()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    @F.pandas_udf("first_word int, last_word int, equal_words int")
+    @F.pandas_udf("first_word int, last_word int, equal_words int, needed int")
     def compare(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
             for text, item, shifts in zip(*batch):
                 words, wanted = word_hashes(text), word_hashes(item)
-                found.append(max((best_overlap(words, wanted, s) for s in sorted(shifts)),
-                                 key=lambda overlap: overlap[2]))
-            yield pd.DataFrame(found, columns=["first_word", "last_word", "equal_words"])
+                best = max((best_overlap(words, wanted, s) for s in sorted(shifts)),
+                           key=lambda overlap: overlap[2])
+                found.append((*best, min(MIN_EQUAL, len(wanted))))
+            yield pd.DataFrame(found, columns=["first_word", "last_word", "equal_words", "needed"])
 
     return (texts.join(pairs, "doc_id").join(items, "item_id")
             .select("doc_id", "item_id", compare("text", "item", "shifts").alias("overlap"))
             .select("doc_id", "item_id", "overlap.*")
-            .where(F.col("equal_words") >= MIN_EQUAL).distinct())
+            .where("equal_words >= needed").drop("needed").distinct())
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -99,6 +99,16 @@ def test_benchmark_overlap_tolerates_substitutions(spark):
     assert {r.doc_id for r in decontaminate.drop_contaminated(frame, benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = {n: words(n, n, 5000) for n in (1, 3, 6, 7, 9)}
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()] + [(0, "")],
+                                      "item_id long, text string")
+    rows = [(n, " ".join(["before", "it", *item, "after", *item]), "x") for n, item in items.items()]
+    rows += [(10 + n, " ".join(["before", *item[1:], "after"]), "x") for n, item in items.items()]
+    found = decontaminate.find_overlaps(spark.createDataFrame(rows, SCHEMA), benchmark).collect()
+    assert {tuple(r) for r in found} == {(n, n, 2, n + 1, n) for n in items}
+
+
 def brute_segments(scores):
     """Best segment first, then the same on both sides of it."""
     best = max(((sum(scores[a:b]), a - b, a, b) for a in range(len(scores))
