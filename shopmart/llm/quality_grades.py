@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 WEIGHTS = 1 << 18
 MEMO_WORDS = 300_000
+# Longer words, as in text without spaces, have one shape per piece of this many characters.
+PIECE = 40
 _RUNS = re.compile(r"(.)\1+", re.DOTALL)
 
 
@@ -29,7 +31,7 @@ def _bucket(feature: str) -> int:
 def word_shape(word: str) -> str:
     """Letters as X or x and digits as 0, repeats written once: ``Hello!!`` is ``Xx!``."""
     marks = "".join("X" if c.isupper() else "x" if c.isalpha() else "0" if c.isdigit() else c
-                    for c in word[:40])
+                    for c in word)
     return _RUNS.sub(r"\1", marks)
 
 
@@ -42,7 +44,8 @@ class TextFeatures(dict):
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
-        self.buckets.extend((_bucket(f"word {word.lower()}"), _bucket(f"shape {word_shape(word)}")))
+        self.buckets.extend((_bucket(f"word {word.lower()}"),
+                             _bucket(f"shape {word_shape(word[:PIECE])}")))
         return row
 
     def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +65,10 @@ class TextFeatures(dict):
         rows = np.fromiter(map(self.__getitem__, words), np.int64, count)
         both = np.frombuffer(self.buckets, np.int32).reshape(-1, 2)[rows]
         seen = np.unique(both[:, 0])
-        shapes, times = np.unique(both[:, 1], return_counts=True)
+        further = [_bucket(f"shape {word_shape(word[i:i + PIECE])}") for word in words
+                   if len(word) > PIECE for i in range(PIECE, len(word), PIECE)]
+        shapes, times = np.unique(np.concatenate([both[:, 1], np.array(further, np.int32)]),
+                                  return_counts=True)
         values = [np.full(len(seen), len(seen) ** -0.5), times / np.linalg.norm(times),
                   np.full(len(facts), 0.5)]
         return (np.concatenate([seen, shapes, facts]).astype(np.int32),

@@ -159,3 +159,10 @@ def test_grades_are_ordered_on_unseen_texts(spark):
     close = [abs(r.quality.expected_grade - r.doc_id % 3) < 0.5 for r in rows]
     assert sum(close) >= 0.95 * len(close)
     assert graded.where("doc_id = 900").first().quality.tail_probability is not None
+
+
+def test_all_of_a_text_without_spaces_shapes_its_features():
+    start = "word" * 30
+    one, two = (quality_grades.TextFeatures().of(start + end) for end in ("word" * 30, "7!A?" * 30))
+    shape = quality_grades._bucket("shape " + quality_grades.word_shape("7!A?" * 10))
+    assert shape in two[0] and shape not in one[0]
