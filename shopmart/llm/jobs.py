@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import (decontaminate, jaccard_join, line_dedup, packing, quality_grades,
+from shopmart.llm import (decontaminate, jaccard_join, line_dedup, merkle, packing, quality_grades,
                           token_totals, topk_search, toxicity, url_filter, warc)
 from shopmart.llm.tokenizer import rank_file
 from shopmart.llm.url_filter import SiteRule
@@ -103,3 +103,25 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents grouped by a similarity of at least 0.9 on three-word shingles."""
     return jaccard_join.similar_groups(read_table(spark, base_dir, "documents"), words=3, percent=90)
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's proof in the corpus manifest, tried on a partly tampered copy.
+
+    In about one document of seven, ``n_chars`` is raised by one before its digest is
+    folded with the stored siblings; only these must miss the root.
+    """
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    found = [F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+             if name == "n_chars" else F.col(name)
+             for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    leaf = merkle.row_digest(fields)
+    leaves = read_table(spark, base_dir, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"),
+        F.when(tampered, merkle.row_digest(found)).otherwise(leaf).alias("found"))
+    proven = merkle.manifest(leaves, "lang", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("steps")).alias("proof_sha256"),
+        merkle.fold(F.col("found"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
