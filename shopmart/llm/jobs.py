@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmart.llm import (decontaminate, jaccard_join, line_dedup, merkle, packing, quality_grades,
+from shopmart.llm import (decontaminate, divergence, jaccard_join, line_dedup, merkle, packing, quality_grades,
                           token_totals, topk_search, toxicity, url_filter, warc)
 from shopmart.llm.tokenizer import rank_file
 from shopmart.llm.url_filter import SiteRule
@@ -125,3 +125,8 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("steps")).alias("proof_sha256"),
         merkle.fold(F.col("found"), F.col("steps")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that are typical of each."""
+    return divergence.source_divergence(read_table(spark, base_dir, "documents"))
