@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.llm import (decontaminate, divergence, jaccard_join, line_dedup, merkle, packing, quality_grades,
-                          token_totals, topk_search, toxicity, url_filter, warc)
+                          repeated_strings, token_totals, topk_search, toxicity, url_filter, warc)
 from shopmart.llm.tokenizer import rank_file
 from shopmart.llm.url_filter import SiteRule
 from shopmart.session import fresh_work_dir
@@ -130,3 +130,12 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much the sources of each language differ, and the terms that are typical of each."""
     return divergence.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere, too."""
+    cut = repeated_strings.remove_repeated_strings(read_table(spark, base_dir, "documents"))
+    left = F.octet_length("kept").cast("long")
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select("doc_id", (left + lost).alias("n_bytes"), lost.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
