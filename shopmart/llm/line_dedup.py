@@ -1,103 +1,174 @@
 """Removal of multi-line passages that repeat across documents, in DataFrame functions only.
 
-Every pair of neighbouring lines is compared, wherever it stands. If a longer passage
-repeats, so do all its pairs, and none of its lines is missed.
+Texts are cut into chunks of lines where a rolling hash over two neighbouring lines says
+so. The same passage is thus cut alike wherever it stands. Chunks overlap in a line, so
+that every two neighbours lie in a chunk together. A chunk that repeats is a copy as a
+whole. At the ends of a passage chunks differ; there, copies grow by pairs of lines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.session import fresh_work_dir
 
-# A single line counts as a passage from this many characters on.
-LONG_LINE = 160
+# One in so many pairs of neighbouring lines ends a chunk.
+CHUNK_LINES = 4
+# A passage has at least so many characters; a single line of this length is one, too.
+PASSAGE_CHARS = 160
 
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _runs(documents: DataFrame) -> DataFrame:
-    """All pairs of lines and long lines: doc_id, first and last line (from 1), hashes, fingerprint."""
-    pairs = F.arrays_zip(F.col("lines").alias("body"),
-                         F.slice("lines", F.lit(2), F.size("lines")).alias("next"))
-    one, two = F.xxhash64("pair.body"), F.xxhash64("pair.next")
-    return (documents.where("doc_id is not null and text is not null")
-            .select("doc_id", _lines(F.col("text")).alias("lines"))
-            .select("doc_id", F.posexplode(pairs).alias("line", "pair"))
-            .select("doc_id", (F.col("line") + 1).alias("first"), F.explode(F.array_compact(F.array(
-                F.when(F.col("pair.next").isNotNull(), F.array(one, two)),
-                F.when(F.length("pair.body") >= LONG_LINE, F.array(one))))).alias("hashes"))
-            .withColumn("last", F.col("first") + F.size("hashes") - 1)
-            .withColumn("fingerprint", F.xxhash64("hashes")))
-
-
-def repeated_passages(documents: DataFrame) -> DataFrame:
-    """Lines to remove: doc_id and disjoint, ascending ranges (first, last) of lines from 1.
-
-    A passage stays where it occurs first, in the document with the smallest id. Runs
-    count as repeated only if all lines with their hashes are equal byte by byte.
+def _filled(lines: Column) -> Column:
+    """Numbers, from 1, of the lines that hold more than white space."""
+    numbers = F.transform(lines, lambda line, i: F.when(F.trim(F.translate(line, "\t\r", "  ")) != "", i + 1))
+    return F.array_compact(numbers)
+
+
+def _chunks(documents: DataFrame) -> DataFrame:
+    """doc_id, first (place among the filled lines), and ``lines``, the chunk's hashes and lengths."""
+    line = F.filter(_lines(F.col("text")), lambda line: F.trim(F.translate(line, "\t\r", "  ")) != "")
+    rows = (documents.where("doc_id is not null and text is not null")
+            .select("doc_id", F.transform(line, lambda one: F.struct(
+                F.xxhash64(one).alias("hash"), F.length(one).alias("chars"))).alias("all"))
+            .where(F.size("all") > 0))
+    last = F.size("all") - 1
+    ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(F.xxhash64(
+        F.get("all", i)["hash"], F.get("all", i + 1)["hash"]), F.lit(CHUNK_LINES)) == 0))
+    rows = rows.select("doc_id", "all", ends.alias("ends"))
+    begin = F.coalesce(F.get("ends", F.col("chunk") - 1) + 1, F.lit(0))
+    # The line after the chunk's end belongs to both chunks.
+    return (rows.select("doc_id", "all", "ends", F.posexplode("ends").alias("chunk", "end"))
+            .select("doc_id", begin.alias("first"),
+                    F.slice("all", begin + 1, F.col("end") - begin + 2).alias("lines")))
+
+
+def _homes(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``home``, the first place of an equal piece, or null where there is no other."""
+    key = F.xxhash64("lines.hash")
+    homes = (pieces.groupBy(key.alias("key")).agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "first")).alias("home"))
+        .where("times > 1").drop("times"))
+    return pieces.withColumn("key", key).join(homes, "key", "left").drop("key")
+
+
+def copied_lines(documents: DataFrame) -> DataFrame:
+    """Lines that stand in copies of passages: doc_id, line, hash, chars, home_doc and home_line.
+
+    A line has a row for every piece of a passage that it lies in. If ``stays`` is set, the
+    home must not be removed. The pieces of a whole chunk stay where each of them comes
+    first; such homes have rows without a doc_id.
     """
     spark = documents.sparkSession
-    slim, repeated = (fresh_work_dir(spark, f"line-runs-{part}") for part in ("all", "repeated"))
-    _runs(documents).drop("hashes").write.parquet(slim)
-    runs = spark.read.parquet(slim)
-    homes = (runs.groupBy("fingerprint")
-             .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("doc_id", "first")).alias("home"))
-             .where("times > 1").drop("times"))
-    runs.join(homes, "fingerprint").write.parquet(repeated)
-    runs = spark.read.parquet(repeated)
-
-    # Lines with equal hashes are compared byte by byte, each line of a text once.
-    spans = _joined_ranges(runs)
-    bodies = (documents.select("doc_id", _lines(F.col("text")).alias("lines")).join(spans, "doc_id")
-              .select(F.explode(F.flatten(F.transform("ranges", lambda r: F.slice(
-                  "lines", r["first"], r["last"] - r["first"] + 1)))).alias("body")))
-    mixed = (bodies.groupBy(F.xxhash64("body").alias("hash"))
-             .agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a != b").select("hash"))
-    copies = runs.where(F.struct("doc_id", "first") != F.col("home"))
-    if not mixed.isEmpty():
-        unsafe = (_runs(documents).select("fingerprint", F.explode("hashes").alias("hash"))
-                  .join(mixed, "hash").select("fingerprint").distinct())
-        copies = copies.join(unsafe, "fingerprint", "left_anti")
-    return _joined_ranges(copies).withColumnRenamed("ranges", "removed")
-
-
-def _joined_ranges(runs: DataFrame) -> DataFrame:
-    """Per document, the lines its runs cover as disjoint, ascending ranges."""
-    order = Window.partitionBy("doc_id").orderBy("first", "last")
-    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
-    return (runs.select("doc_id", "first", "last").withColumn("starts", starts)
-            .withColumn("range", F.sum("starts").over(order)).groupBy("doc_id", "range")
-            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last")))
-                                   .alias("ranges")))
-
-
-def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents without repeated passages, plus ``removed_lines``, their number.
-
-    Texts that lose nothing stay as they are, null and empty ones included; a text
-    made of copies only becomes empty. Rows without a doc_id stay. Repeated doc_ids
-    are treated as one document. Columns named like the result's are replaced.
+    paths = [fresh_work_dir(spark, f"line-{part}") for part in ("chunks", "copies")]
+    _homes(_chunks(documents)).write.parquet(paths[0])
+    chunks = spark.read.parquet(paths[0])
+    copied = F.coalesce((F.size("lines") > 1) & (F.struct("doc_id", "first") != F.col("home")), F.lit(False))
+    # Pairs and long lines of all other chunks, homes included.
+    pair = F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.slice("lines", i + 1, F.lit(2)).alias("lines")))
+    alone = F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.array(line).alias("lines")))
+    pieces = (chunks.where(~copied).select("doc_id", "first", F.col("home").isNotNull().alias("shared"), F.explode(F.concat(
+        F.filter(pair, lambda one: F.size(one["lines"]) == 2),
+        F.filter(alone, lambda one: one["lines"][0]["chars"] >= PASSAGE_CHARS))).alias("piece"))
+        .select("doc_id", (F.col("first") + F.col("piece.at")).alias("first"), "piece.lines", "shared"))
+    place = F.struct("doc_id", "first")
+    small = _homes(pieces)
+    firsts = small.where(F.col("shared") & F.coalesce(place == F.col("home"), F.lit(True)))
+    (chunks.where(copied).withColumn("stays", F.lit(False))
+     .unionByName(small.where(place != F.col("home")).drop("shared").withColumn("stays", F.lit(True)))
+     .unionByName(firsts.select(F.lit(None).cast("long").alias("doc_id"), "first", "lines", place.alias("home"),
+                                F.lit(True).alias("stays")))
+     .select("doc_id", "first", "home", "stays", F.posexplode("lines").alias("at", "line"))
+     .select("doc_id", (F.col("first") + F.col("at")).alias("line"), "line.hash", "line.chars", "stays",
+             F.col("home.doc_id").alias("home_doc"), (F.col("home.first") + F.col("at")).alias("home_line"))
+     .write.parquet(paths[1]))
+    return spark.read.parquet(paths[1])
+
+
+def _unequal_hashes(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    """Hashes that different lines share, found by comparing copies and their homes byte by byte."""
+    places = copies.select("doc_id", "line").union(copies.select("home_doc", "home_line")).distinct()
+    places = places.groupBy("doc_id").agg(F.collect_list("line").alias("places"))
+    bodies = (documents.select("doc_id", _lines(F.col("text")).alias("lines")).join(places, "doc_id")
+              .select("lines", "places", _filled(F.col("lines")).alias("filled"))
+              .select(F.explode(F.transform("places", lambda place: F.get(
+                  "lines", F.get("filled", place) - 1))).alias("body")))
+    return (bodies.groupBy(F.xxhash64("body").alias("hash"))
+            .agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a != b").select("hash"))
+
+
+def _without_siblings(copies: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Copied lines except those that a document has from one that it resembles as a whole."""
+    shared = (copies.where("doc_id != home_doc").groupBy("doc_id", "home_doc").agg(F.sum("chars").alias("chars"))
+              .withColumn("all", F.sum("chars").over(Window.partitionBy("doc_id"))))
+    pairs = shared.where("8 * chars >= all").select(F.col("doc_id").alias("a"), F.col("home_doc").alias("b"))
+    alike = similar(pairs).select(F.col("a").alias("doc_id"), F.col("b").alias("home_doc"))
+    return copies.join(alike, ["doc_id", "home_doc"], "left_anti")
+
+
+def repeated_passages(documents: DataFrame, similar: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Lines to remove: doc_id and disjoint, ascending ranges (first, last) of filled lines from 0.
+
+    What is removed stands in an earlier place, which stays. Lines count as equal only if
+    they are so byte by byte.
+    """
+    copies = copied_lines(documents)
+    unequal = _unequal_hashes(documents, copies)
+    if not unequal.isEmpty():
+        wrong = copies.join(unequal, "hash", "left_semi").select("doc_id", "line").distinct()
+        copies = copies.join(wrong, ["doc_id", "line"], "left_anti")
+    if similar:
+        copies = _without_siblings(copies, similar)
+    lines = copies.where("doc_id is not null").groupBy("doc_id", "line").agg(F.max("chars").alias("chars"))
+    order = Window.partitionBy("doc_id").orderBy("line")
+    passage = Window.partitionBy("doc_id", "passage")
+    lines = (lines.withColumn("passage", F.col("line") - F.row_number().over(order))
+             .withColumn("size", F.sum("chars").over(passage)).where(F.col("size") >= PASSAGE_CHARS)
+             .select("doc_id", "line"))
+    used = copies.where("stays").join(lines, ["doc_id", "line"], "left_semi")
+    homes = (used.unionByName(copies.where("doc_id is null"))
+             .select(F.col("home_doc").alias("doc_id"), F.col("home_line").alias("line")).distinct())
+    removed = lines.join(homes, ["doc_id", "line"], "left_anti")
+    return (removed.withColumn("range", F.col("line") - F.row_number().over(order)).groupBy("doc_id", "range")
+            .agg(F.min("line").alias("first"), F.max("line").alias("last"))
+            .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed")))
+
+
+def remove_repeated_lines(documents: DataFrame,
+                          similar: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The documents without repeated passages, plus ``removed_lines``, their number of lines.
+
+    Blank lines don't count in comparisons and go with the passage around them. Texts that
+    lose nothing stay as they are, null and empty ones included; a text made of copies only
+    becomes empty. Rows without a doc_id stay. Repeated doc_ids are treated as one document.
+    A column named ``removed_lines`` is replaced; all others are kept.
+
+    Given pairs (a, b) of documents, ``similar`` returns those that are near copies as a
+    whole. These keep what they share, so that a later step can still tell and drop one.
     """
-    found = repeated_passages(documents).withColumnRenamed("doc_id", "_copy_of")
-    lines, removed = F.col("lines"), F.col("removed")
+    columns = [name for name in documents.columns if name != "removed_lines"]
+    found = repeated_passages(documents.select("doc_id", "text"), similar).select(
+        F.col("doc_id").alias("_copy_of"), F.col("removed").alias("_removed"))
+    joined = (documents.select(*columns, _lines(F.col("text")).alias("_lines"))
+              .join(found, F.col("doc_id") == F.col("_copy_of"), "left")
+              .withColumn("_filled", F.when(F.col("_removed").isNotNull(), _filled(F.col("_lines")))))
+    cuts = F.transform("_removed", lambda cut: F.struct(
+        F.get("_filled", cut["first"]).alias("first"), F.get("_filled", cut["last"]).alias("last")))
+    joined = joined.withColumn("_cuts", cuts)
 
     def kept(cut: Column, k: Column) -> Column:
-        after = F.coalesce(F.get(removed, k - 1)["last"], F.lit(0))
-        before = F.coalesce(cut["first"], F.size(lines) + 1)
-        return F.slice(lines, after + 1, F.greatest(before - after - 1, F.lit(0)))
-
-    rest = F.flatten(F.transform(F.concat(removed, F.array(F.lit(None))), kept))
-    count = F.coalesce(
-        F.aggregate(removed, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
-    columns = [c for c in documents.columns if c not in ("text", "lines", "removed_lines", "removed")]
-    return (documents.select(*columns, _lines(F.col("text")).alias("lines"))
-            .join(found, F.col("doc_id") == F.col("_copy_of"), "left")
-            .select(*columns,
-                    F.array_join(F.when(count > 0, rest).otherwise(lines), "\n").alias("text"),
-                    count.alias("removed_lines")))
+        after = F.coalesce(F.get("_cuts", k - 1)["last"], F.lit(0))
+        before = F.coalesce(cut["first"], F.size("_lines") + 1)
+        return F.slice("_lines", after + 1, F.greatest(before - after - 1, F.lit(0)))
+
+    rest = F.flatten(F.transform(F.concat("_cuts", F.array(F.lit(None))), kept))
+    count = F.aggregate("_cuts", F.lit(0), lambda n, cut: n + cut["last"] - cut["first"] + 1)
+    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    return joined.select(*[text.alias(name) if name == "text" else name for name in columns],
+                         F.coalesce(count, F.lit(0)).alias("removed_lines"))

@@ -55,6 +55,23 @@ def test_similar_groups_match_brute_force(spark):
         assert {r[0]: (r[1], r[2]) for r in rows} == brute_groups(texts, n, percent)
 
 
+def test_similar_groups_of_long_texts_and_of_a_family_below_the_threshold(spark):
+    base, long = words(1, 400, 10**6), words(2, 6000, 10**6)
+    texts = {}
+    for i in range(40):
+        rng, edited = random.Random(i), list(base)
+        for _ in range(rng.choice([5, 7, 9])):
+            edited[rng.randrange(400)] = f"new{rng.randrange(10**6)}"
+        texts[i] = " ".join(edited)
+    for i in range(12):
+        other = words(100 + i, 3000, 10**6)
+        texts[100 + i] = " ".join(long[:3000] + other)
+        texts[200 + i] = " ".join(long[:3000] + other[:2900] + words(300 + i, 100, 10**6))
+    frame = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], SCHEMA)
+    rows = jaccard_join.similar_groups(frame, 3, 90).collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == brute_groups(texts, 3, 90)
+
+
 def test_similar_groups_of_nothing(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -74,6 +91,43 @@ def test_repeated_passage_is_removed_after_its_first_place(spark):
     assert result[7].text is None and result[8].text == "" and result[None].text == "a\nb"
 
 
+def cut(spark, texts):
+    frame = spark.createDataFrame([(i, "\n".join(text), "x") for i, text in enumerate(texts)], SCHEMA)
+    found = line_dedup.remove_repeated_lines(frame).orderBy("doc_id").collect()
+    return [r.text.split("\n") if r.text else [] for r in found]
+
+
+def test_short_and_blank_lines_are_no_passage(spark):
+    texts = [["Yes", "", "first own"], ["Yes", "", "second own"], ["a", "", "", "b"], ["c", "", "", "d"]]
+    assert cut(spark, texts) == texts
+
+
+def test_a_passage_stays_whole_where_its_copies_come_from(spark):
+    a, b, c = (" ".join(words(i, 20)) for i in range(3))
+    assert cut(spark, [[a, b], [a, b, c], [b, c]]) == [[a, b], [b, c], []]
+
+
+def test_shared_passages_leave_no_line_behind(spark):
+    rng = random.Random(7)
+    passages = [[" ".join(words(50 * i + j, 15, 10**6)) for j in range(rng.randint(3, 9))] for i in range(12)]
+    texts = []
+    for i in range(60):
+        text = [f"own {i} {' '.join(words(10_000 + 10 * i + j, 9, 10**6))}" for j in range(6)]
+        place = rng.randrange(6)
+        texts.append(text[:place] + passages[i % 12] + text[place:])
+    expected = texts[:12] + [[line for line in text if line.startswith("own")] for text in texts[12:]]
+    assert cut(spark, texts) == expected
+
+
+def test_a_clashing_column_and_repeated_lines_within_a_text(spark):
+    passage = [" ".join(words(i, 20)) for i in range(3)]
+    text = "\n".join(passage + ["", "between"] + passage)
+    frame = spark.createDataFrame([(1, text, ["kept"], 7)], "doc_id long, text string, lines array<string>, removed int")
+    row = line_dedup.remove_repeated_lines(frame).first()
+    assert (row.text.split("\n"), row.lines, row.removed) == (passage + ["", "between"], ["kept"], 7)
+    assert line_dedup.remove_repeated_lines(frame.limit(0)).isEmpty()
+
+
 def test_every_removed_line_still_stands_somewhere(spark):
     rows = [(i, "\n".join(f"line {random.Random(i * 50 + j).randrange(12)}" for j in range(15)), "x")
             for i in range(30)]
