@@ -6,8 +6,9 @@ share frequent ones, two frequent shingles that follow each other in both. So
 rare shingles are indexed singly and frequent ones in pairs, over a longer
 prefix. Every candidate pair is verified on the full sets.
 
-A shingle stands in no more texts than its rarest word. Words are counted, and a
-shingle is rare if one of its words is; few texts can meet under it.
+A shingle stands in no more texts than its rarest word. Words are counted, and
+shingles are ordered by their rarest word's count; under those of a rare word, few
+texts can meet.
 
 With similarity t and n shingles, a partner misses at most ``n (1-t)`` of them and
 the two sets differ in at most ``n (1-t)/t = d`` in all. Of the first ``d + 2``
@@ -36,6 +37,8 @@ RARE_WORDS = 24
 SKETCH_WORDS = 16
 # Sets that meet under a key are told apart by their sketches folded to this many words.
 FOLDED_WORDS = 8
+# Sets of more shingles than this are large for a folded sketch.
+LARGE = 1024
 # Comparison partners that a member of a large group gets at first.
 PIVOTS = 4
 
@@ -48,28 +51,47 @@ def _counters(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def prefix_keys(hashes: np.ndarray, words: int, rare_words: np.ndarray, percent: int) -> np.ndarray:
+def commonness(times: np.ndarray) -> np.ndarray:
+    """Word counts as classes from 0 (rare) to 255, in steps of an eighth of a doubling."""
+    return np.clip(np.ceil(8 * np.log2(np.maximum(times, 1) / RARE_WORDS)), 0, 255).astype(np.uint8)
+
+
+def prefix_keys(hashes: np.ndarray, words: int, classes: np.ndarray, percent: int) -> np.ndarray:
     """Index keys of a text's shingle set; similar but unequal sets share at least one."""
     runs = word_runs(hashes, words)
-    known = rare_words[_counters(hashes)]
-    rare = np.logical_or.reduce([known[i:i + len(runs)] for i in range(min(words, len(hashes)))])
-    often, rare = distinct(runs[~rare]), distinct(runs[rare])
-    size = len(often) + len(rare)
+    known = classes[_counters(hashes)]
+    rarest = np.minimum.reduce([known[i:i + len(runs)] for i in range(min(words, len(hashes)))])
+    # In the global order a shingle's class comes first, then its hash.
+    order = distinct((rarest.astype(np.uint64) << np.uint64(56)) | (runs >> np.uint64(8)))
+    size, rare = len(order), int(np.searchsorted(order, np.uint64(1 << 56)))
     missed, differing = size * (100 - percent) // 100, size * (100 - percent) // percent
-    chain = often[:max(0, missed + differing + 2 - len(rare))]
-    return np.concatenate([rare[:missed + 1], mix(chain[:-1] + mix(chain[1:]))]).view(np.int64)
+    chain = order[rare:max(rare, missed + differing + 2)]
+    return np.concatenate([mix(order[:min(rare, missed + 1)]), mix(chain[:-1] + mix(chain[1:]))]).view(np.int64)
 
 
 def parity_sketch(values: np.ndarray) -> np.ndarray:
     """For each bit, whether an odd number of values falls on it.
 
-    Two sketches differ in at most as many bits as their sets differ in values.
+    Two sketches differ in at most as many bits as their sets differ in values. Large
+    sets have at least a bit per value, in a power of two.
     """
-    odd = np.bincount((mix(values) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
-                      minlength=64 * SKETCH_WORDS) & 1
+    bits = max(64 * SKETCH_WORDS, 1 << len(values).bit_length())
+    odd = np.bincount((mix(values) % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+def _differing_bits(one: Column, two: Column) -> Column:
+    """In how many bits two sketches differ; one of twice the other's length is folded to it."""
+
+    def folded(sketch: Column, other: Column) -> Column:
+        half = F.floor(F.size(sketch) / 2).cast("int")
+        return F.when(F.size(sketch) > F.size(other), F.zip_with(
+            F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(sketch)
+
+    bits = F.zip_with(folded(one, two), folded(two, one), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def _describe(documents: DataFrame, words: int) -> DataFrame:
     """Per text its set size, set id and sketch; besides, partial counts of all words."""
 
@@ -95,12 +117,11 @@ def _describe(documents: DataFrame, words: int) -> DataFrame:
                   "times long")
 
 
-def _keys(documents: DataFrame, words: int, percent: int, rare_words: np.ndarray) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(np.packbits(rare_words))
+def _keys(documents: DataFrame, words: int, percent: int, classes: np.ndarray) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(classes)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done = set()
-        rare = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             sets, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for text in batch.text:
@@ -108,31 +129,46 @@ def _keys(documents: DataFrame, words: int, percent: int, rare_words: np.ndarray
                 name = _set_id(distinct(word_runs(hashes, words)))
                 if len(hashes) and name not in done:
                     done.add(name)
-                    keys.append(prefix_keys(hashes, words, rare, percent))
+                    keys.append(prefix_keys(hashes, words, shared.value, percent))
                     sets.append(np.full(len(keys[-1]), name))
             yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.concatenate(sets)})
 
     return documents.select("text").mapInPandas(index, "key long, set_id long")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
+def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
+    """doc_id and the hashed shingles of each text."""
 
-    @F.pandas_udf("boolean")
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for left, right in batches:
-            same, last, other = [], None, None
-            for one, two in zip(left, right):
-                if two != last:
-                    last, other = two, shingles(two, words)
-                values = shingles(one, words)
-                both = len(np.intersect1d(values, other, assume_unique=True))
-                same.append(100 * both >= percent * (len(values) + len(other) - both))
-            yield pd.Series(same, dtype=bool)
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for whole in batches:
+            for i in range(0, len(whole), 500):
+                batch = whole.iloc[i:i + 500]
+                yield pd.DataFrame({"doc_id": batch.doc_id, "shingles": [
+                    shingles(text, words).view(np.int64) for text in batch.text]})
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
+    return documents.select("doc_id", "text").mapInPandas(index, "doc_id long, shingles array<long>")
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets are similar."""
+    both = F.size(F.array_intersect("left", "right"))
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+            .withColumn("both", both)
+            .where(100 * F.col("both") >= percent * (F.size("left") + F.size("right") - F.col("both")))
+            .select("a", "b"))
+
+
+def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Those of the pairs (a, b) of doc_ids whose texts are similar; each text is indexed once."""
+    spark = documents.sparkSession
+    paths = [fresh_work_dir(spark, f"similar-pairs-{part}") for part in ("asked", "shingles")]
+    pairs.write.parquet(paths[0])
+    pairs = spark.read.parquet(paths[0])
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id")
+    _shingle_sets(texts.dropDuplicates(["doc_id"]), words).write.parquet(paths[1])
+    return _verify(pairs, spark.read.parquet(paths[1]), percent)
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -157,16 +193,16 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts_seen = described.where("counter < 0")
     members = texts_seen.select("doc_id", "n_shingles", "set_id")
     common = (described.where("counter >= 0").groupBy("counter").agg(F.sum("times").alias("times"))
-              .where(F.col("times") > RARE_WORDS).select("counter").toPandas())
-    rare_words = np.ones(COUNTERS, bool)
-    rare_words[common.counter] = False
+              .where(F.col("times") > RARE_WORDS).toPandas())
+    classes = np.zeros(COUNTERS, np.uint8)
+    classes[common.counter] = commonness(common.times.to_numpy())
     nodes = stored(members.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size")), "nodes")
     sketches = texts_seen.select(F.col("doc_id").alias("node"), "n_shingles", "sketch").join(
         nodes.select("node"), "node").dropDuplicates(["node"])
 
     # Sets under one key: all are compared with a few pivots that the group agrees on.
-    keys = _keys(documents, words, percent, rare_words).repartition("key").dropDuplicates()
+    keys = _keys(documents, words, percent, classes).repartition("key").dropDuplicates()
     choice = F.pmod("key", F.lit(PIVOTS))
     order = Window.partitionBy("key").orderBy(F.xxhash64("set_id", choice), "set_id")
     met = stored(keys.select("key", "set_id", F.first("set_id").over(order).alias("pivot"),
@@ -179,8 +215,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                               F.col("sketch").alias("sa"))
         two = sketches.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"),
                               F.col("sketch").alias("sb"))
-        differing = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                                F.lit(0), lambda total, bits: total + bits)
+        differing = _differing_bits(F.col("sa"), F.col("sb"))
         return (pairs.join(one, "a").join(two, "b")
                 .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
                 .where((100 + percent) * differing <= (100 - percent) * (F.col("na") + F.col("nb")))
@@ -196,37 +231,41 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     first = stored(possible(named(met.where("set_id != pivot").select(
         F.col("set_id").alias("x"), F.col("pivot").alias("y")).distinct())), "first-pairs")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        texts = stored(documents.join(stored(ends, "compared"), "doc_id")
-                       .dropDuplicates(["doc_id"]), "texts")
-        return _verify(pairs, texts, words, percent)
-
-    links = stored(verified(first), "first-links")
+    links = stored(similar_pairs(first, documents, words, percent), "first-links")
     wanted = met.select("set_id").distinct().join(nodes, "set_id").select(F.col("node").alias("v"))
     groups = stored(connected_components(wanted, links), "first-groups")
 
     # What pivots have not joined is compared pair by pair, across groups only.
     placed = met.select("key", "set_id").join(nodes, "set_id").join(
         groups.withColumnRenamed("v", "node"), "node")
-    open_keys = (placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low != high").select("key"))
+    # Keys under which the same sets meet are one.
+    open_keys = (placed.groupBy("key").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("times"),
+        F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("two"))
+        .where("low != high").groupBy("times", "one", "two").agg(F.min("key").alias("key")).select("key"))
     bits = [f"bits{i}" for i in range(FOLDED_WORDS)]
-    folded = sketches.select("node", *[
+    folded = sketches.select("node", F.when(F.col("n_shingles") > LARGE * percent / 100, F.col("sketch")).alias("sketch"), *[
         reduce(Column.bitwiseXOR, [F.col("sketch")[j] for j in range(i, SKETCH_WORDS, FOLDED_WORDS)])
         .alias(name) for i, name in enumerate(bits)])
     apart = stored(placed.join(open_keys, "key").join(folded, "node")
-                   .select("key", "node", "size", "label", *bits), "apart")
-    other = apart.select("key", *[F.col(c).alias(f"{c}2") for c in apart.columns if c != "key"])
-    differing = reduce(Column.__add__, [
-        F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}2"))) for name in bits])
-    rest = (apart.join(other, "key").where(
-        (F.col("node") > F.col("node2")) & (F.col("label") != F.col("label2"))
-        & (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2"))
-        & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("size2"))))
-        .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct()
-        .join(first, ["a", "b"], "left_anti"))
-    more = stored(verified(stored(possible(rest), "more-pairs")), "more-links")
+                   .select("key", "node", "size", "label", "sketch", *bits), "apart")
+
+    def unlike(group: DataFrame, limit: Column, differing: Column) -> DataFrame:
+        """Pairs of nodes a > b in different groups that meet under a key and may be similar."""
+        other = group.select("key", *[F.col(c).alias(f"{c}2") for c in group.columns if c != "key"])
+        return (group.join(other, "key").where(
+            (F.col("node") > F.col("node2")) & (F.col("label") != F.col("label2")) & limit
+            & (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2"))
+            & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("size2"))))
+            .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct())
+
+    # Folded sketches of large sets are all alike, so these are told apart by their whole ones.
+    small = unlike(apart.drop("sketch").where(F.col("size") <= LARGE), F.lit(True), reduce(Column.__add__, [
+        F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}2"))) for name in bits]))
+    large = unlike(apart.drop(*bits).where("sketch is not null"), F.greatest("size", "size2") > LARGE,
+                   _differing_bits(F.col("sketch"), F.col("sketch2")))
+    rest = small.union(large).join(first, ["a", "b"], "left_anti")
+    more = stored(similar_pairs(possible(rest), documents, words, percent), "more-links")
     labels = groups
     if not more.isEmpty():
         labels = connected_components(groups.select("v"), links.unionByName(more))
