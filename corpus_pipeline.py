@@ -23,12 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that stand in an earlier one; near copies go as a whole.
+    """Documents without passages that stand in an earlier one.
 
-    They go first, while their texts are complete: cut, they would no longer resemble what
-    they copy, and a passage could be left only in a copy that is dropped later.
+    Near copies are only cut where the document that they copy is cut, too. They still
+    resemble it then, and the next stage drops them.
     """
-    kept = line_dedup.remove_repeated_lines(keep_one_of_similar(spark, docs, sf_dir))
+    kept = line_dedup.remove_repeated_lines(docs, lambda pairs: jaccard_join.similar_pairs(pairs, docs))
     changed = kept.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text"))
                               .otherwise(F.col("n_chars")))
     return changed.select(*docs.columns)
