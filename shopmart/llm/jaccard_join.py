@@ -242,13 +242,25 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     open_keys = (placed.groupBy("key").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("times"),
         F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("two"))
-        .where("low != high").groupBy("times", "one", "two").agg(F.min("key").alias("key")).select("key"))
+        .where("low != high").groupBy("times", "one", "two").agg(F.min("key").alias("key")).select("key", "times"))
     bits = [f"bits{i}" for i in range(FOLDED_WORDS)]
     folded = sketches.select("node", F.when(F.col("n_shingles") > LARGE * percent / 100, F.col("sketch")).alias("sketch"), *[
         reduce(Column.bitwiseXOR, [F.col("sketch")[j] for j in range(i, SKETCH_WORDS, FOLDED_WORDS)])
         .alias(name) for i, name in enumerate(bits)])
     apart = stored(placed.join(open_keys, "key").join(folded, "node")
-                   .select("key", "node", "size", "label", "sketch", *bits), "apart")
+                   .select("key", "times", "node", "size", "label", "sketch", *bits), "apart")
+
+    # Members that pivots have missed mostly resemble the set that shares most keys with others.
+    fame = apart.groupBy("node").agg(F.sum("times").alias("fame"))
+    typical = apart.join(fame, "node").groupBy("key").agg(
+        F.max_by(F.struct("node", "label"), F.struct("fame", "node")).alias("typical"))
+    second = stored(possible(
+        apart.join(typical, "key").where("label != typical.label")
+        .select(F.greatest("node", "typical.node").alias("a"), F.least("node", "typical.node").alias("b"))
+        .distinct().join(first, ["a", "b"], "left_anti")), "second-pairs")
+    found = stored(links.unionByName(similar_pairs(second, documents, words, percent)), "second-links")
+    groups = stored(connected_components(wanted, found), "second-groups")
+    apart = apart.drop("label", "times").join(groups.withColumnRenamed("v", "node"), "node")
 
     def unlike(group: DataFrame, limit: Column, differing: Column) -> DataFrame:
         """Pairs of nodes a > b in different groups that meet under a key and may be similar."""
@@ -264,11 +276,11 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}2"))) for name in bits]))
     large = unlike(apart.drop(*bits).where("sketch is not null"), F.greatest("size", "size2") > LARGE,
                    _differing_bits(F.col("sketch"), F.col("sketch2")))
-    rest = small.union(large).join(first, ["a", "b"], "left_anti")
+    rest = small.union(large).join(first, ["a", "b"], "left_anti").join(second, ["a", "b"], "left_anti")
     more = stored(similar_pairs(possible(rest), documents, words, percent), "more-links")
     labels = groups
     if not more.isEmpty():
-        labels = connected_components(groups.select("v"), links.unionByName(more))
+        labels = connected_components(groups.select("v"), found.unionByName(more))
     placed = nodes.join(labels, nodes.node == labels.v, "left").select(
         "set_id", F.coalesce("label", "node").alias("component"))
     joined = members.join(placed, "set_id", "left")

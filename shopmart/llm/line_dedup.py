@@ -27,21 +27,27 @@ def _lines(text: Column) -> Column:
 
 def _filled(lines: Column) -> Column:
     """Numbers, from 1, of the lines that hold more than white space."""
-    numbers = F.transform(lines, lambda line, i: F.when(F.trim(F.translate(line, "\t\r", "  ")) != "", i + 1))
+    numbers = F.transform(lines, lambda line, i: F.when(line.rlike(r"\S"), i + 1))
     return F.array_compact(numbers)
 
 
+def _computed(rows: DataFrame, *names: str) -> DataFrame:
+    """``rows`` with these columns worked out once per row, not again in every step of a lambda."""
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.explode(F.array(F.struct(*names))).alias("_once")).select(*others, "_once.*")
+
+
 def _chunks(documents: DataFrame) -> DataFrame:
     """doc_id, first (place among the filled lines), and ``lines``, the chunk's hashes and lengths."""
-    line = F.filter(_lines(F.col("text")), lambda line: F.trim(F.translate(line, "\t\r", "  ")) != "")
+    line = F.filter(_lines(F.col("text")), lambda line: line.rlike(r"\S"))
     rows = (documents.where("doc_id is not null and text is not null")
             .select("doc_id", F.transform(line, lambda one: F.struct(
-                F.xxhash64(one).alias("hash"), F.length(one).alias("chars"))).alias("all"))
-            .where(F.size("all") > 0))
+                F.xxhash64(one).alias("hash"), F.length(one).alias("chars"))).alias("all")))
+    rows = _computed(rows, "all").where(F.size("all") > 0)
     last = F.size("all") - 1
     ends = F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(F.xxhash64(
         F.get("all", i)["hash"], F.get("all", i + 1)["hash"]), F.lit(CHUNK_LINES)) == 0))
-    rows = rows.select("doc_id", "all", ends.alias("ends"))
+    rows = _computed(rows.withColumn("ends", ends), "ends")
     begin = F.coalesce(F.get("ends", F.col("chunk") - 1) + 1, F.lit(0))
     # The line after the chunk's end belongs to both chunks.
     return (rows.select("doc_id", "all", "ends", F.posexplode("ends").alias("chunk", "end"))
@@ -66,19 +72,22 @@ def copied_lines(documents: DataFrame) -> DataFrame:
     first; such homes have rows without a doc_id.
     """
     spark = documents.sparkSession
-    paths = [fresh_work_dir(spark, f"line-{part}") for part in ("chunks", "copies")]
-    _homes(_chunks(documents)).write.parquet(paths[0])
-    chunks = spark.read.parquet(paths[0])
+    paths = [fresh_work_dir(spark, f"line-{part}") for part in ("chunks", "copies", "pieces")]
+    _chunks(documents).write.parquet(paths[0])
+    chunks = _homes(spark.read.parquet(paths[0]))
     copied = F.coalesce((F.size("lines") > 1) & (F.struct("doc_id", "first") != F.col("home")), F.lit(False))
     # Pairs and long lines of all other chunks, homes included.
-    pair = F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.slice("lines", i + 1, F.lit(2)).alias("lines")))
-    alone = F.transform("lines", lambda line, i: F.struct(i.alias("at"), F.array(line).alias("lines")))
-    pieces = (chunks.where(~copied).select("doc_id", "first", F.col("home").isNotNull().alias("shared"), F.explode(F.concat(
-        F.filter(pair, lambda one: F.size(one["lines"]) == 2),
-        F.filter(alone, lambda one: one["lines"][0]["chars"] >= PASSAGE_CHARS))).alias("piece"))
-        .select("doc_id", (F.col("first") + F.col("piece.at")).alias("first"), "piece.lines", "shared"))
+    line, after = F.col("line"), F.get("lines", F.col("at") + 1)
+    pieces = (chunks.where(~copied)
+              .select("doc_id", "first", F.col("home").isNotNull().alias("shared"), "lines",
+                      F.posexplode("lines").alias("at", "line"))
+              .select("doc_id", (F.col("first") + F.col("at")).alias("first"), "shared",
+                      F.explode(F.array_compact(F.array(
+                          F.when(after.isNotNull(), F.array(line, after)),
+                          F.when(line["chars"] >= PASSAGE_CHARS, F.array(line))))).alias("lines")))
     place = F.struct("doc_id", "first")
-    small = _homes(pieces)
+    _homes(pieces).where("home is not null or shared").write.parquet(paths[2])
+    small = spark.read.parquet(paths[2])
     firsts = small.where(F.col("shared") & F.coalesce(place == F.col("home"), F.lit(True)))
     (chunks.where(copied).withColumn("stays", F.lit(False))
      .unionByName(small.where(place != F.col("home")).drop("shared").withColumn("stays", F.lit(True)))
@@ -95,8 +104,8 @@ def _unequal_hashes(documents: DataFrame, copies: DataFrame) -> DataFrame:
     """Hashes that different lines share, found by comparing copies and their homes byte by byte."""
     places = copies.select("doc_id", "line").union(copies.select("home_doc", "home_line")).distinct()
     places = places.groupBy("doc_id").agg(F.collect_list("line").alias("places"))
-    bodies = (documents.select("doc_id", _lines(F.col("text")).alias("lines")).join(places, "doc_id")
-              .select("lines", "places", _filled(F.col("lines")).alias("filled"))
+    texts = documents.select("doc_id", _lines(F.col("text")).alias("lines")).join(places, "doc_id")
+    bodies = (_computed(texts.withColumn("filled", _filled(F.col("lines"))), "lines", "filled")
               .select(F.explode(F.transform("places", lambda place: F.get(
                   "lines", F.get("filled", place) - 1))).alias("body")))
     return (bodies.groupBy(F.xxhash64("body").alias("hash"))
@@ -160,7 +169,7 @@ def remove_repeated_lines(documents: DataFrame,
               .withColumn("_filled", F.when(F.col("_removed").isNotNull(), _filled(F.col("_lines")))))
     cuts = F.transform("_removed", lambda cut: F.struct(
         F.get("_filled", cut["first"]).alias("first"), F.get("_filled", cut["last"]).alias("last")))
-    joined = joined.withColumn("_cuts", cuts)
+    joined = _computed(_computed(joined, "_lines", "_filled").withColumn("_cuts", cuts), "_cuts")
 
     def kept(cut: Column, k: Column) -> Column:
         after = F.coalesce(F.get("_cuts", k - 1)["last"], F.lit(0))

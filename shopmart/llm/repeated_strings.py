@@ -4,7 +4,7 @@ Strings that are equal hold the same anchor: the 64 bytes in them with the small
 the first of these if there are several. Neighbouring strings with one anchor form a stretch
 of text, and each string lies in one stretch only. A string can therefore only be repeated
 between stretches with equal anchors. Stretches that are equal as a whole become one entry
-with a count. Where an anchor has different stretches, these meet in blocks of some megabytes,
+with a count. Where an anchor has different stretches, these meet in bounded blocks,
 and interval expansion on a block's Burrows-Wheeler transform tells which strings they share.
 """
 
@@ -23,23 +23,23 @@ from shopmart.session import fresh_work_dir
 
 # Bytes of an anchor, a power of two.
 ANCHOR = 64
-# Bytes of text hashed at once, and of stretches compared in one block.
-TEXT_BYTES = 4 << 20
-BLOCK_BYTES = 2 << 20
+# Bytes of text hashed at once, and of stretches compared in one block: their arrays fit a core's cache.
+TEXT_BYTES = 1 << 18
+BLOCK_BYTES = 1 << 18
 # An anchor with more different stretches than this is split by the strings themselves.
-STRETCHES = 4096
+STRETCHES = 1024
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 _PLACE = np.uint64((1 << 24) - 1)
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of the ANCHOR bytes from each place on."""
+    """Hashes of the ANCHOR bytes from each place on: polynomials put together from halves."""
     hashes, width = _BYTES[data], 1
     while width < ANCHOR:
-        hashes = mix(hashes[:-width] * _STEP + hashes[width:])
+        hashes = hashes[:-width] * np.uint64(pow(int(_STEP), width, 1 << 64)) + hashes[width:]
         width *= 2
-    return hashes
+    return mix(hashes)
 
 
 def smallest_within(values: np.ndarray, width: int) -> np.ndarray:
