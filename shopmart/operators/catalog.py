@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.functions.events import (EVENT_TYPES, is_type, normalized_brand, normalized_type,
+from shopmart.functions.events import (EVENT_TYPES, is_type, normalized_brand, normalized_type, utc_day,
                                        utc_day)
 from shopmart.sources.tables import EVENT_COLUMNS
 
@@ -239,7 +239,7 @@ def category_daily_price(clean: DataFrame) -> DataFrame:
 
     Days are reduced first; the category's overall mean then comes from its few days.
     """
-    days = clean.groupBy("category_id", F.to_date("event_time").alias("day")).agg(
+    days = clean.groupBy("category_id", utc_day().alias("day")).agg(
         F.sum("price").alias("_sum"), F.count(F.lit(1)).alias("_n"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
     category = Window.partitionBy("category_id")

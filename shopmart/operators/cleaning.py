@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopmart.functions.events import EVENT_TYPES, REQUIRED_COLUMNS, is_clean
@@ -67,3 +67,24 @@ def event_quality_report(events: DataFrame) -> DataFrame:
         (F.coalesce(F.sum(copies), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
         rows_where(~valid_type | F.col("event_type").isNull()).alias("odd_event_type"),
     ).fillna(0)
+
+
+# Outcomes of cleaning; an event counts under the first column that it lacks.
+DROP_REASONS = ("product_id", "user_id", "category_id", "price")
+
+
+def write_clean_events(events: DataFrame, path: str) -> dict[str, int]:
+    """Write the clean events to ``path``; return how many rows were kept and dropped, by reason.
+
+    The counts come from the pass that writes. Spark leaves them out for a table that it
+    knows to be empty; they are 0 then.
+    """
+    reason = F.lit("kept")
+    for name in reversed(DROP_REASONS):
+        missing = F.col(name).isNull() | (F.isnan(name) if name == "price" else F.lit(False))
+        reason = F.when(missing, f"missing_{name}").otherwise(reason)
+    outcomes = ["kept", *[f"missing_{name}" for name in DROP_REASONS]]
+    seen = Observation()
+    (events.observe(seen, *[F.count_if(reason == outcome).alias(outcome) for outcome in outcomes])
+     .where(is_clean()).write.parquet(path))
+    return {outcome: seen.get.get(outcome, 0) for outcome in outcomes}

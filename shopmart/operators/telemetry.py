@@ -7,7 +7,7 @@ Labels repeat across runs, so everything is keyed by run_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmart.functions.events import seconds_between
@@ -235,3 +235,26 @@ def run_step_regressions(runs: DataFrame, timings: DataFrame, factor: int = 2) -
     return (known.join(medians, ["experiment", "stage"])
             .where(F.col("seconds").cast(exact) > factor * F.col("median_seconds").cast(exact))
             .select("run_id", "stage", "experiment", "multiply", "seconds", "median_seconds"))
+
+
+def stage_concurrency(stages: DataFrame) -> DataFrame:
+    """Per run: most stage attempts running at once, and seconds with and without any of them.
+
+    A sweep over the times at which attempts start and end. Both at the same time don't
+    overlap; attempts without a positive duration never ran. Idle time lies between the
+    first start and the last end.
+    """
+    begin, end = F.unix_micros("submitted_at"), F.unix_micros("completed_at")
+    moment = "array<struct<at: bigint, change: int>>"
+    moments = F.when(end > begin, F.array(F.struct(begin.alias("at"), F.lit(1).alias("change")),
+                                          F.struct(end.alias("at"), F.lit(-1).alias("change")))).otherwise(
+        F.array(F.struct(F.lit(None).alias("at"), F.lit(0).alias("change"))).cast(moment))
+    order = Window.partitionBy("run_id").orderBy("at")
+    levels = (stages.select("run_id", F.explode(moments).alias("moment"))
+              .groupBy("run_id", "moment.at").agg(F.sum("moment.change").alias("change"))
+              .select("run_id", "at", F.sum("change").over(order).alias("running"),
+                      (F.lead("at").over(order) - F.col("at")).alias("micros")))
+    busy = F.coalesce(F.sum(F.when(F.col("running") > 0, F.col("micros"))), F.lit(0))
+    span = F.coalesce(F.max("at") - F.min("at"), F.lit(0))
+    return levels.groupBy("run_id").agg(F.max("running").alias("max_parallel"), (busy / 1e6).alias("busy_seconds"),
+                                        ((span - busy) / 1e6).alias("idle_seconds"))

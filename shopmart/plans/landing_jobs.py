@@ -116,7 +116,7 @@ def user_profiles_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "user_profiles_incremental")
     week = F.date_trunc("week", F.col("landed_at"))
     weeks = [r[0] for r in lines.select(week.alias("w")).distinct().orderBy("w").collect()]
-    result = None
+    result = profiles_from_state(_merge_profile_state(None, landing.kept_events(lines.limit(0))))
     for w in weeks:
         # A range of plain values, so that the scan skips other weeks.
         landed = (F.col("landed_at") >= F.lit(w)) & (

@@ -8,10 +8,14 @@ must print or store something as part of its work.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopmart.operators import catalog, cleaning, whales
+from shopmart.functions.events import utc_day
+from shopmart.operators import catalog, cleaning, experiment, offers, whales
 from shopmart.operators.layout import replicate_events
+from shopmart.operators.mart_updates import MartStore
 from shopmart.session import checkpoint_root, fresh_work_dir
+from shopmart.sources.csv_files import read_events_csv, write_events_csv
 from shopmart.sources.store import write_by_day
 from shopmart.sources.tables import read_shop_events
 
@@ -116,3 +120,38 @@ def mart_preview(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_whale_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return whales.category_whale_share(_clean(spark, base_dir))
+
+
+def whale_mart_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart after merging in the events of every UTC day as a batch of its own."""
+    by_day = fresh_work_dir(spark, "mart-events")
+    events = write_by_day(_clean(spark, base_dir), by_day)
+    store = MartStore(spark, fresh_work_dir(spark, "mart-store"))
+    # One value per calendar day comes to the driver.
+    days = [row.day for row in events.select("day").distinct().orderBy("day").collect()]
+    for day in days:
+        store.add_day(events.where(F.col("day") == F.lit(day)), day)
+    return store.mart() if days else whales.whale_mart(events)
+
+
+def event_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All events written as CSV files with a header and read back with their types."""
+    path = fresh_work_dir(spark, "event-csv")
+    write_events_csv(read_shop_events(spark, base_dir), path)
+    return read_events_csv(spark, path, written=True)
+
+
+def clean_events_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the clean events and report the rows kept and dropped, by reason, from the same pass."""
+    counts = cleaning.write_clean_events(read_shop_events(spark, base_dir), fresh_work_dir(spark, "clean-events"))
+    return spark.createDataFrame(list(counts.items()), "outcome string, row_count bigint")
+
+
+def whale_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per whale, top products of their favourite category that they have not bought yet."""
+    return offers.whale_offers(_clean(spark, base_dir))
+
+
+def mart_experiment_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and time of every mart step, plain and optimized, on the events once and three times over."""
+    return experiment.sweep(_clean(spark, base_dir), fresh_work_dir(spark, "mart-experiment"))

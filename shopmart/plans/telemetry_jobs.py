@@ -74,3 +74,8 @@ def run_step_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs with a step that took more than twice its usual time."""
     return tm.run_step_regressions(read_runs(spark, base_dir),
                                    read_stage_timings(spark, base_dir))
+
+
+def run_stage_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many stages of a run overlapped at most, and how long the cluster stood idle between them."""
+    return tm.stage_concurrency(read_run_stages(spark, base_dir))
