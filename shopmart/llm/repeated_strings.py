@@ -27,7 +27,7 @@ ANCHOR = 64
 TEXT_BYTES = 1 << 18
 BLOCK_BYTES = 1 << 18
 # An anchor with more different stretches than this is split by the strings themselves.
-STRETCHES = 1024
+STRETCHES = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 _PLACE = np.uint64((1 << 24) - 1)
