@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
 from shopmart.operators import cleaning, sessions, whales
+from shopmart.sources import landing
 from shopmart.sources.tables import read_shop_events
 from shopmart.streaming import event_streams, landing_streams
 from shopmart.streaming.runtime import read_partials, store_partial, stream_folder, stream_table
@@ -108,6 +109,18 @@ def test_folder_tables_stream_like_single_files(spark, sf001, tmp_path):
         assert one == many and one
 
 
+def test_files_that_land_in_two_pieces_are_ingested_whole(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/event_lines.parquet")
+    folder, root = f"{tmp_path}/lines", f"{tmp_path}/ingest"
+    for name, piece in (("first", "line_no <= 5"), ("rest", "line_no > 5")):
+        lines.where(piece).coalesce(1).write.parquet(f"{folder}/{name}")
+        events = landing_streams.file_ingest_stream(_stream(spark, folder, lines.schema), root)
+    counting = landing.counting_lines(lines)
+    assert_same_rows(spark_rows(events), spark_rows(landing.kept_events(counting)))
+    assert_same_rows(spark_rows(landing_streams.rejected_lines(lines, root)),
+                     spark_rows(landing.quarantined_lines(counting)))
+
+
 def test_a_repeated_batch_replaces_its_own_result(spark, tmp_path):
     path = f"{tmp_path}/table"
     for rows, batch_id in ((5, 0), (7, 1), (7, 1)):
