@@ -8,17 +8,18 @@ bucket, sequences fill batches of a fixed token budget.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from math import inf
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.llm.token_totals import token_count
+from shopmart.llm.tokenizer import token_encoder
 from shopmart.session import fresh_work_dir
 
-# Sequences numbered by one task.
+# Sequences of one bucket numbered by one task, with their tokens.
 SHARD_ROWS = 50_000
 
 
@@ -61,33 +62,45 @@ def best_bounds(lengths: Sequence[int], counts: Sequence[int], buckets: int) ->
     return bounds[::-1]
 
 
+def token_ids(text: Column, path: str) -> Column:
+    """The tokens of a text under the vocabulary at ``path``; none for null."""
+
+    @F.pandas_udf("array<int>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = token_encoder(path)
+        for batch in batches:
+            yield pd.Series([encoder.encode(t) for t in batch], dtype=object)
+
+    return encode(text)
+
+
 def pack(documents: DataFrame, rank_path: str, max_tokens: int = 8192,
-         batch_tokens: int = 65_536, buckets: int = 16) -> DataFrame:
+         batch_tokens: int = 65_536, buckets: int = 16, filler: int = 0) -> DataFrame:
     """Deal whole documents into batches: one row per sequence.
 
     Columns: doc_id, piece, first_token, n_tokens, bucket (padded length), batch
-    (number within the bucket). Documents longer than ``max_tokens`` become
-    several sequences that together cover them. Each batch of a bucket holds
+    (number within the bucket), tokens (``n_tokens`` token ids, then ``filler`` up
+    to the padded length). Documents longer than ``max_tokens`` become several
+    sequences that together cover them. Each batch of a bucket holds
     ``batch_tokens // bucket`` sequences, only the bucket's last one fewer.
     Null and empty texts give one row without tokens, bucket or batch. Equal
     lengths share a bucket; repeated rows are dealt separately; an empty table
     gives an empty result. Other columns are ignored.
     """
     spark = documents.sparkSession
-    path = fresh_work_dir(spark, "sequence-lengths")
-    (documents.select("doc_id", token_count(F.col("text"), rank_path).alias("total"))
+    path = fresh_work_dir(spark, "token-sequences")
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(max_tokens))
+    (documents.select("doc_id", token_ids(F.col("text"), rank_path).alias("tokens"))
+     .select("doc_id", F.posexplode(F.transform(
+         firsts, lambda first: F.slice("tokens", first + 1, max_tokens))).alias("piece", "tokens"))
+     .select("doc_id", F.col("piece").cast("long").alias("piece"),
+             F.size("tokens").cast("long").alias("n_tokens"), "tokens")
      .write.parquet(path))
-    last = F.greatest(F.ceil(F.col("total") / max_tokens) - 1, F.lit(0))
-    sequences = (
-        spark.read.parquet(path)
-        .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-        .withColumn("first_token", F.col("piece") * max_tokens)
-        .withColumn("n_tokens", F.least(F.col("total") - F.col("first_token"), F.lit(max_tokens)))
-        .drop("total"))
-    # At most max_tokens rows, whatever the size of the corpus.
-    histogram = (sequences.where("n_tokens > 0").groupBy("n_tokens").count()
-                 .orderBy("n_tokens").collect())
-    bounds = best_bounds([r[0] for r in histogram], [r[1] for r in histogram], buckets)
+    sequences = spark.read.parquet(path)
+    # At most max_tokens + 1 rows, whatever the size of the corpus.
+    histogram = sequences.groupBy("n_tokens").count().orderBy("n_tokens").collect()
+    filled = [r for r in histogram if r[0] > 0]
+    bounds = best_bounds([r[0] for r in filled], [r[1] for r in filled], buckets)
     shards = 1 + sum(r[1] for r in histogram) // SHARD_ROWS
     fitting = F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"),
                        lambda bound: (bound >= F.col("n_tokens")) & (F.col("n_tokens") > 0))
@@ -102,5 +115,8 @@ def pack(documents: DataFrame, rank_path: str, max_tokens: int = 8192,
     place = F.row_number().over(
         Window.partitionBy("bucket", "shard").orderBy("doc_id", "piece")) - 1
     batch = F.floor((F.col("start") + F.col("place")) / F.floor(F.lit(batch_tokens) / F.col("bucket")))
+    missing = (F.coalesce("bucket", "n_tokens") - F.col("n_tokens")).cast("int")
     return (dealt.withColumn("place", place).join(starts, ["bucket", "shard"], "left")
-            .select("doc_id", "piece", "first_token", "n_tokens", "bucket", batch.alias("batch")))
+            .select("doc_id", "piece", (F.col("piece") * max_tokens).alias("first_token"), "n_tokens",
+                    "bucket", batch.alias("batch"),
+                    F.concat("tokens", F.array_repeat(F.lit(filler), missing)).alias("tokens")))

@@ -180,5 +180,5 @@ def grade_texts(documents: DataFrame, model: GradeModel, wanted: int) -> DataFra
 
 
 def rating(quality: Column, toxic: Column) -> Column:
-    """0 for junk, 1 for readable but toxic texts, 2 for good ones."""
-    return F.when(quality == 0, 0).when(toxic > 0, 1).otherwise(2)
+    """0 for junk, 1 for readable but toxic texts, 2 for good ones; null where labels leave it open."""
+    return F.when(quality == 0, 0).when(quality > 0, F.when(toxic > 0, 1).when(toxic == 0, 2))

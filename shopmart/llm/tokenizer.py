@@ -1,11 +1,14 @@
-"""Exact token counts of a byte-pair vocabulary stored as ranks."""
+"""Exact token counts and token ids of a byte-pair vocabulary stored as ranks."""
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import regex
 import tiktoken
 
@@ -22,8 +25,8 @@ def rank_file(name: str = "byte_bpe_50k", folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
 
 
-class TokenCounter(dict):
-    """Counts tokens; pieces repeat so often that most counts are looked up."""
+class PieceMemo(dict):
+    """What a vocabulary makes of each piece; pieces repeat so often that most are looked up."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -34,19 +37,44 @@ class TokenCounter(dict):
                                            mergeable_ranks=ranks, special_tokens={})
         self._pieces = regex.compile(PIECE_PATTERN).findall
 
-    def __missing__(self, piece: str) -> int:
-        count = len(self._encoding.encode_ordinary(piece))
+    def __missing__(self, piece: str):
+        value = self._value(self._encoding.encode_ordinary(piece))
         if len(piece) <= MEMO_PIECE_CHARS:
             if len(self) >= MEMO_PIECES:
                 self.clear()
-            self[piece] = count
-        return count
+            self[piece] = value
+        return value
+
+
+class TokenCounter(PieceMemo):
+    """Counts tokens."""
+
+    _value = staticmethod(len)
 
     def count(self, text: str | None) -> int:
         return sum(map(self.__getitem__, self._pieces(text))) if text else 0
 
 
+class TokenEncoder(PieceMemo):
+    """Turns texts into token ids and back."""
+
+    _value = staticmethod(tuple)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        pieces = self._pieces(text) if text else ()
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
+
+    def decode(self, tokens: Iterable[int]) -> str:
+        return self._encoding.decode(list(tokens))
+
+
 @lru_cache(maxsize=4)
 def token_counter(path: str) -> TokenCounter:
     """The counter of a rank file, loaded once per worker process."""
     return TokenCounter(path)
+
+
+@lru_cache(maxsize=4)
+def token_encoder(path: str) -> TokenEncoder:
+    """The encoder of a rank file, loaded once per worker process."""
+    return TokenEncoder(path)

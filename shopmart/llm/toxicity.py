@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmart.session import fresh_work_dir
@@ -214,15 +214,14 @@ def _calibrate(model: ToxicityModel, scored: DataFrame) -> None:
     model.intercept, model.slope = float(beta[0]), max(0.0, float(beta[1]))
 
 
-def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add toxicity: a struct of score (0 to 1) and the significant passages.
+def text_toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
+    """A struct of a text's score (0 to 1) and its significant passages.
 
     Passages give their first and last word (from 0), score and how often a clean
     text of that length would have one. Null and empty texts have no passage and
-    the score of a text without evidence. A column named toxicity is replaced;
-    all other columns stay; repeated rows score alike.
+    the score of a text without evidence.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(f"score double, passages {PASSAGES}")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -241,4 +240,12 @@ def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                     if s >= TAIL_FROM and e < SIGNIFICANT])
             yield pd.DataFrame({"score": probabilities, "passages": passages})
 
-    return documents.withColumn("toxicity", score("text"))
+    return score(text)
+
+
+def score_texts(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add toxicity, as :func:`text_toxicity` gives it.
+
+    A column named toxicity is replaced; all other columns stay; repeated rows score alike.
+    """
+    return documents.withColumn("toxicity", text_toxicity(documents.sparkSession, F.col("text"), model))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shopmart.llm import packing, token_totals, topk_search, url_filter, warc
-from shopmart.llm.tokenizer import rank_file, token_counter
+from shopmart.llm.tokenizer import rank_file, token_counter, token_encoder
 from shopmart.llm.url_filter import GlobAutomaton, SiteRule
 from shopmart.session import fresh_work_dir
 
@@ -92,6 +92,11 @@ def test_packing_covers_every_token_once(spark):
     count = token_counter(rank_file()).count
     assert {i: sum(r.n_tokens for r in rows if r.doc_id == i) for i in texts} == {
         i: count(t) for i, t in texts.items()}
+    encoder = token_encoder(rank_file())
+    for i, text in texts.items():
+        pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
+        assert encoder.decode(t for r in pieces for t in r.tokens[:r.n_tokens]) == (text or "")
+    assert all(len(r.tokens) == (r.bucket or 0) for r in rows)
     batches = {}
     for r in rows:
         if r.n_tokens:
@@ -105,7 +110,9 @@ def test_packing_covers_every_token_once(spark):
 def test_token_counter_equals_the_encoder():
     counter = token_counter(rank_file())
     for text in ("It's  a\n\n test, 123 été!", " " * 50, "a" * 500, "x \n y\t\tz  "):
-        assert counter.count(text) == len(counter._encoding.encode_ordinary(text))
+        tokens = counter._encoding.encode_ordinary(text)
+        assert counter.count(text) == len(tokens)
+        assert token_encoder(rank_file()).encode(text).tolist() == tokens
 
 
 def test_totals_follow_signed_changes_once(spark):

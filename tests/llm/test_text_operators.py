@@ -215,6 +215,13 @@ def test_grades_are_ordered_on_unseen_texts(spark):
     assert graded.where("doc_id = 900").first().quality.tail_probability is not None
 
 
+def test_missing_labels_give_no_grade(spark):
+    labels = [(0, 0), (0, None), (1, 1), (1, 0), (1, None), (None, 0), (None, 1), (None, None)]
+    frame = spark.createDataFrame([(i, *row) for i, row in enumerate(labels)], "i int, quality int, toxic int")
+    grade = quality_grades.rating(F.col("quality"), F.col("toxic"))
+    assert [r[0] for r in frame.orderBy("i").select(grade).collect()] == [0, 0, 1, 2, None, None, None, None]
+
+
 def test_all_of_a_text_without_spaces_shapes_its_features():
     start = "word" * 30
     one, two = (quality_grades.TextFeatures().of(start + end) for end in ("word" * 30, "7!A?" * 30))
