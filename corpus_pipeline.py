@@ -19,7 +19,7 @@ from shopmart.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_texts(docs, model).where("toxicity.score < 0.5").select(*docs.columns)
+    return docs.where(toxicity.text_toxicity(spark, F.col("text"), model)["score"] < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
