@@ -12,7 +12,8 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from math import inf
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,11 +66,13 @@ def best_bounds(lengths: Sequence[int], counts: Sequence[int], buckets: int) ->
 def token_ids(text: Column, path: str) -> Column:
     """The tokens of a text under the vocabulary at ``path``; none for null."""
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = token_encoder(path)
-        for batch in batches:
-            yield pd.Series([encoder.encode(t) for t in batch], dtype=object)
+        for texts in batches:
+            tokens = [encoder.encode(text.as_py()) for text in texts]
+            ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *tokens]))
 
     return encode(text)
 

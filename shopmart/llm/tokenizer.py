@@ -33,7 +33,8 @@ class PieceMemo(dict):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank)
                      for token, rank in (line.split() for line in lines if line.strip())}
-        self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=PIECE_PATTERN,
+        # It only ever sees single pieces. PIECE_PATTERN would overflow its stack on long blank ones.
+        self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=r"[\s\S]+",
                                            mergeable_ranks=ranks, special_tokens={})
         self._pieces = regex.compile(PIECE_PATTERN).findall
 

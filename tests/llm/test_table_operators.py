@@ -1,15 +1,18 @@
 """URL filter, vector search, archives, packing and totals. All rows are made up for the tests."""
 
+import base64
 import fnmatch
 import hashlib
 import itertools
 import random
 
 import numpy as np
+import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from shopmart.llm import packing, token_totals, topk_search, url_filter, warc
-from shopmart.llm.tokenizer import rank_file, token_counter, token_encoder
+from shopmart.llm.tokenizer import PIECE_PATTERN, rank_file, token_counter, token_encoder
 from shopmart.llm.url_filter import GlobAutomaton, SiteRule
 from shopmart.session import fresh_work_dir
 
@@ -107,14 +110,22 @@ def test_packing_covers_every_token_once(spark):
         assert all(len(dealt[b]) == 128 // bucket for b in list(sorted(dealt))[:-1])
 
 
-def test_token_counter_equals_the_encoder():
-    counter = token_counter(rank_file())
-    for text in ("It's  a\n\n test, 123 été!", " " * 50, "a" * 500, "x \n y\t\tz  "):
-        tokens = counter._encoding.encode_ordinary(text)
-        assert counter.count(text) == len(tokens)
+def test_tokens_are_those_of_the_vocabulary():
+    with open(rank_file(), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("whole", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("It's  a\n\n test, 123 été!", " " * 50, "a" * 500, "x \n y\t\tz  ", "漢字かな" * 9):
+        tokens = encoding.encode_ordinary(text)
+        assert token_counter(rank_file()).count(text) == len(tokens)
         assert token_encoder(rank_file()).encode(text).tolist() == tokens
 
 
+@pytest.mark.parametrize("character", [" ", "\n", "a", "!"])
+def test_a_text_of_one_endless_piece_has_tokens(character):
+    encoder, text = token_encoder(rank_file()), character * 2_000_000
+    assert encoder.decode(encoder.encode(text)) == text
+
+
 def test_totals_follow_signed_changes_once(spark):
     path = fresh_work_dir(spark, "totals")
     rows = spark.createDataFrame([("a", "en", 10, 12), ("a", "en", 5, 5), (None, None, 7, None)],
