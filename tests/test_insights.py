@@ -5,14 +5,17 @@ from __future__ import annotations
 
 import itertools
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from conftest import duck
 from shopmart.operators import graph
 from shopmart.operators.catalog import brand_revenue_rank
-from shopmart.operators.models import als_recommendations
+from shopmart.operators.models import als_recommendations, purchase_propensity
 from shopmart.plans import insight_jobs
 from shopmart.sources.store import write_by_day
 
@@ -202,3 +205,17 @@ def test_a_day_written_again_is_replaced(spark, tmp_path):
     write_by_day(events(("2026-03-01 23:59:59", 1), ("2026-03-02 00:00:00", 2)), path)
     table = write_by_day(events(("2026-03-02 12:00:00", 3)), path)
     assert {(str(r.day), r.n) for r in table.collect()} == {("2026-03-01", 1), ("2026-03-02", 3)}
+
+
+def test_propensity_is_scored_in_a_session_that_has_observed_a_query(spark):
+    # Sessions made up for the test: every other one buys after its sixth event.
+    rows = [(datetime(2026, 3, 1 + s // 4, s % 4, n), "purchase" if n == 6 and s % 2 else "view",
+             n, 1.0 + s % 2, f"s{s}") for s in range(40) for n in range(7)]
+    clean = spark.createDataFrame(rows, "event_time timestamp, event_type string, product_id long, "
+                                        "price double, user_session string")
+    seen = Observation()
+    clean.observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get == {"n": 280}
+    scored = purchase_propensity(clean).collect()
+    assert len(scored) >= 12
+    assert all((r.purchase_probability > 0.5) == (r.purchased == 1) for r in scored)
