@@ -12,6 +12,18 @@ from pyspark.sql.types import DateType
 from pyspark.sql.utils import AnalysisException
 
 from shopmart.functions.events import utc_day
+from shopmart.session import fresh_work_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Store an intermediate result in a folder of its own and read it back.
+
+    Later steps read it instead of computing it again. Spark also knows its size then, and
+    joins a small one without moving the rows of the other side.
+    """
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -13,11 +13,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import duck
-from shopmart.operators import graph
-from shopmart.operators.catalog import brand_revenue_rank
+from shopmart.operators import graph, whales
+from shopmart.operators.baskets import co_occurring_pairs
+from shopmart.operators.catalog import brand_revenue_rank, price_outliers
 from shopmart.operators.models import als_recommendations, purchase_propensity
 from shopmart.plans import insight_jobs
 from shopmart.sources.store import write_by_day
+from shopmart.sources.tables import EVENT_SCHEMA
 
 CLEAN = """
   SELECT *, lower(trim(event_type)) AS t FROM shop_events
@@ -219,3 +221,20 @@ def test_propensity_is_scored_in_a_session_that_has_observed_a_query(spark):
     scored = purchase_propensity(clean).collect()
     assert len(scored) >= 12
     assert all((r.purchase_probability > 0.5) == (r.purchased == 1) for r in scored)
+
+
+def test_propensity_reads_the_events_once(spark):
+    # Sessions made up for the test.
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(price):
+        reads.add(1)
+        return price
+
+    rows = [(datetime(2026, 3, 1 + s // 4, s % 4, n), "purchase" if n == 6 and s % 2 else "view",
+             n, 1.0 + s % 2, f"s{s}") for s in range(40) for n in range(7)]
+    clean = spark.createDataFrame(rows, "event_time timestamp, event_type string, product_id long, "
+                                        "price double, user_session string")
+    purchase_propensity(clean.withColumn("price", counted("price"))).collect()
+    assert reads.value == len(rows)
