@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from shopmart.functions.events import utc_week_monday
 from shopmart.operators.layout import MART_COLUMNS, cache_events, partition_by_user, row_count
 from shopmart.session import checkpoint_root
+from shopmart.sources.store import stored
 
 MART_ORDER = ("total_events", "category_id", "rank", "product_id")
 MART_COLUMNS_OUT = ("category_id", "product_id", "whale_interactions", "rank",
@@ -59,11 +60,12 @@ def whale_activity(events: DataFrame, whales: DataFrame) -> DataFrame:
     """All events of the whales, unchanged.
 
     A left-semi join: each event appears once whatever the whale table holds.
-    The whale set grows with the data, so no broadcast is forced; adaptive
-    execution broadcasts it when its measured size is small and splits skewed
-    user partitions otherwise.
+    The whale set grows with the data, so no broadcast is forced. It is stored
+    first: a small one is then sent to every task and no event moves. For a large
+    one both sides are shuffled as they are, which lets adaptive execution split
+    the events of a very active user; it cannot split next to an aggregate.
     """
-    return events.join(whales, "user_id", "left_semi").select(*events.columns)
+    return events.join(stored(whales, "whales"), "user_id", "left_semi").select(*events.columns)
 
 
 def whale_products(activity: DataFrame) -> DataFrame:

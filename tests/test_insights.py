@@ -238,3 +238,23 @@ def test_propensity_reads_the_events_once(spark):
                                         "price double, user_session string")
     purchase_propensity(clean.withColumn("price", counted("price"))).collect()
     assert reads.value == len(rows)
+
+
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def _events(spark, n=60):
+    """Made-up events: one user with ``n`` of them, the last one far too dear, and one with a single event."""
+    rows = [(datetime(2026, 3, 1, 0, i), "view", i, 1, None, None, 1000.0 if i == n - 1 else 1.0 + i % 3,
+             7, "s") for i in range(n)] + [(datetime(2026, 3, 2), "view", 1, 1, None, None, 2.0, 8, "t")]
+    return spark.createDataFrame(rows, EVENT_SCHEMA)
+
+
+def test_events_of_whales_are_found_where_they_lie(spark, capsys):
+    events = _events(spark)
+    found = whales.whale_activity(events, whales.whale_users(whales.user_profiles(events)))
+    assert "SortMergeJoin" not in _plan(found, capsys)
+    assert [r.user_id for r in found.collect()] == [7] * 60
