@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmart.functions.events import (EVENT_TYPES, is_type, normalized_brand, normalized_type,
                                        utc_day)
+from shopmart.sources.store import stored
 from shopmart.sources.tables import EVENT_COLUMNS
 
 
@@ -142,14 +143,18 @@ def category_price_percentiles(clean: DataFrame) -> DataFrame:
 
 
 def price_outliers(clean: DataFrame, k: float = 3.0) -> DataFrame:
-    """Clean events priced outside [p25 - k*IQR, p75 + k*IQR] of their category."""
-    fences = (
+    """Clean events priced outside [p25 - k*IQR, p75 + k*IQR] of their category.
+
+    The fences are stored first. There are few, so they go to the events; the events of a
+    large category need not come together in one task.
+    """
+    fences = stored(
         clean.groupBy("category_id")
         .agg(F.percentile("price", [0.25, 0.75]).alias("_q"))
         .select("category_id",
                 (F.col("_q")[0] - F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).alias("low_fence"),
-                (F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).alias("high_fence"))
-    )
+                (F.col("_q")[1] + F.lit(k) * (F.col("_q")[1] - F.col("_q")[0])).alias("high_fence")),
+        "price-fences")
     return (
         clean.select(*EVENT_COLUMNS).join(fences, "category_id")
         .where((F.col("price") < F.col("low_fence")) | (F.col("price") > F.col("high_fence")))

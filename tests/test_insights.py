@@ -258,3 +258,9 @@ def test_events_of_whales_are_found_where_they_lie(spark, capsys):
     found = whales.whale_activity(events, whales.whale_users(whales.user_profiles(events)))
     assert "SortMergeJoin" not in _plan(found, capsys)
     assert [r.user_id for r in found.collect()] == [7] * 60
+
+
+def test_outliers_are_found_where_they_lie(spark, capsys):
+    found = price_outliers(_events(spark))
+    assert "SortMergeJoin" not in _plan(found, capsys)
+    assert [r.price for r in found.collect()] == [1000.0]
