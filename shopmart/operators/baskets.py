@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmart.functions.events import is_type
+from shopmart.sources.store import stored
 
 
 def session_items(clean: DataFrame, event_type: str) -> DataFrame:
@@ -23,17 +24,22 @@ def session_items(clean: DataFrame, event_type: str) -> DataFrame:
 def co_occurring_pairs(items: DataFrame, min_sessions: int = 2) -> DataFrame:
     """Product pairs (a < b) found together in at least ``min_sessions`` sessions.
 
-    Products seen in fewer sessions cannot be in such a pair and are dropped
-    before the self-join, which keeps the pair enumeration to products that can
-    qualify. The join is on the session; adaptive execution splits sessions
-    whose item lists are skewed.
+    Each product takes along the later ones of its session as one list, and pairs are
+    listed where they are counted: only product ids move, not a row per pair and session.
+    Products seen in fewer sessions cannot be in such a pair and get no list.
     """
-    qualifying = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s"))
-                  .where(F.col("_s") >= min_sessions).select("product_id"))
-    kept = items.join(qualifying, "product_id", "left_semi")
-    a = kept.select("user_session", F.col("product_id").alias("product_a"))
-    b = kept.select("user_session", F.col("product_id").alias("product_b"))
-    return (a.join(b, "user_session").where(F.col("product_a") < F.col("product_b"))
+    spark = items.sparkSession
+    baskets = stored(items.groupBy("user_session")
+                     .agg(F.array_sort(F.collect_list("product_id")).alias("_all")).select("_all"), "baskets")
+    qualifying = (baskets.select(F.explode("_all").alias("product_a")).groupBy("product_a")
+                  .agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= min_sessions).select("product_a"))
+    later = (baskets.select("_all", F.posexplode("_all").alias("_at", "product_a"))
+             .where(F.col("_at") < F.size("_all") - 1)
+             .join(stored(qualifying, "paired-products"), "product_a", "left_semi")
+             .select("product_a", F.slice("_all", F.col("_at") + 2, F.size("_all")).alias("_later")))
+    # A fixed number of tasks: by the size of the lists, too many pairs would be counted in one.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (later.repartition(tasks, "product_a").select("product_a", F.explode("_later").alias("product_b"))
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
             .where(F.col("sessions") >= min_sessions))
 

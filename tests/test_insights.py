@@ -264,3 +264,12 @@ def test_outliers_are_found_where_they_lie(spark, capsys):
     found = price_outliers(_events(spark))
     assert "SortMergeJoin" not in _plan(found, capsys)
     assert [r.price for r in found.collect()] == [1000.0]
+
+
+def test_pairs_are_counted_without_joining_sessions(spark, capsys):
+    items = spark.createDataFrame([(s, p) for s, ps in (("a", (3, 1, 2)), ("b", (2, 3)), ("c", (3, 2, 9)),
+                                                        ("d", (1, 3)), ("e", (4,))) for p in ps],
+                                  "user_session string, product_id long")
+    found = co_occurring_pairs(items)
+    assert "SortMergeJoin" not in _plan(found, capsys)
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 2), (2, 3, 3)]
