@@ -1,8 +1,7 @@
 """Graph algorithms over shopping behaviour, written as iterative DataFrame jobs.
 
-Each iteration is a join plus an aggregate; lineage is cut with reliable
-checkpoints (in the session's checkpoint folder) every few iterations so a lost
-executor never replays more than those iterations.
+Each iteration is a join plus an aggregate, and its result is stored in the session's
+checkpoint folder, so a lost executor never replays more than one iteration.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopmart.operators.sequences import successor_pairs
 from shopmart.session import checkpoint_root
+from shopmart.sources.store import stored
 
 
 def browsing_edges(clean: DataFrame) -> DataFrame:
@@ -32,40 +32,34 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     between checks is below ``tol`` times the smallest possible rank; raises an
     error if ``max_iter`` iterations do not get there.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    links = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))).checkpoint()
-    nodes = (edges.select(F.col("src").alias("node"))
-             .union(edges.select(F.col("dst").alias("node"))).distinct()).checkpoint()
+    edges = stored(edges, "rank-edges")
+    out_w = stored(edges.groupBy("src").agg(F.sum("w").alias("_W")), "rank-weights")
+    links = stored(edges.join(out_w, "src")
+                   .select("src", "dst", (F.col("w") / F.col("_W")).alias("p")), "rank-links")
+    nodes = (edges.select(F.col("dst").alias("node")).distinct()
+             .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("sink")), "node", "full")
+             .select("node", F.coalesce("sink", F.lit(True)).alias("sink")))
+    nodes = stored(nodes, "rank-nodes")
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "product_id bigint, pagerank double")
-    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
+        return edges.sparkSession.createDataFrame([], "product_id bigint, pagerank double")
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n))
     for i in range(1, max_iter + 1):
-        dangling = F.coalesce(
-            ranks.join(sinks, "node", "left_semi").agg(F.sum("rank")).scalar(), F.lit(0.0))
-        contrib = (links.join(ranks.withColumnRenamed("node", "src"), "src")
+        dangling = F.coalesce(ranks.where("sink").agg(F.sum("rank")).scalar(), F.lit(0.0))
+        contrib = (links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-        new = (nodes.join(contrib, "node", "left")
-               .select("node", (F.lit(base) + F.lit(damping)
-                                * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n)))
-                       .alias("rank")))
-        # The new vector reads the old one twice (sinks' share and links), so it
-        # is checkpointed every iteration to keep the plan from doubling.
-        new = new.checkpoint()
+        # Stored every iteration: the next one reads it several times, and Spark knows that
+        # ranks are few next to links, so that links stay where they are.
+        ranks = stored(ranks.join(contrib, "node", "left").select(
+            "node", "sink", F.col("rank").alias("_old"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n)))
+            .alias("rank")), "ranks")
         if i % check_every == 0 or i == max_iter:
-            change = (new.join(ranks.withColumnRenamed("rank", "_old"), "node")
-                      .agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-            ranks = new
-            if change is not None and change < tol * base:
+            change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+            if change < tol * base:
                 break
-        else:
-            ranks = new
     else:
         raise RuntimeError(f"PageRank has not converged after {max_iter} iterations")
     return ranks.select(F.col("node").alias("product_id"), F.col("rank").alias("pagerank"))

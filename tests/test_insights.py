@@ -273,3 +273,17 @@ def test_pairs_are_counted_without_joining_sessions(spark, capsys):
     found = co_occurring_pairs(items)
     assert "SortMergeJoin" not in _plan(found, capsys)
     assert sorted(map(tuple, found.collect())) == [(1, 3, 2), (2, 3, 3)]
+
+
+def test_pagerank_reads_the_edges_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(w):
+        reads.add(1)
+        return w
+
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (1, 3, 2)], "src long, dst long, w long")
+    ranks = {r.product_id: r.pagerank for r in graph.pagerank(edges.withColumn("w", counted("w"))).collect()}
+    assert reads.value == 3
+    assert math.isclose(sum(ranks.values()), 1.0, rel_tol=1e-6) and ranks[3] > ranks[2]
