@@ -5,6 +5,7 @@ day's part of each:
 
 * ``counts``: the day's events per user, category and product;
 * ``totals``: the day's events per user;
+* ``whales``: the day's users that are over the threshold by then;
 * ``changes``: per category and product, what the day adds to the price statistics and to
   the whales' interactions. When a user passes the threshold, all their earlier events
   are added, too;
@@ -62,9 +63,10 @@ class MartStore:
         totals = self._write(counts.groupBy("user_id").agg(F.sum("n").alias("n")), "totals", day)
         earlier = (self._until("totals", last, totals).join(totals.select("user_id"), "user_id", "left_semi")
                    .groupBy("user_id").agg(F.sum("n").alias("before")))
-        whales = (totals.join(earlier, "user_id", "left")
-                  .select("user_id", F.coalesce("before", F.lit(0)).alias("before"), "n")
-                  .where(F.col("before") + F.col("n") > self.threshold))
+        # Stored, so that Spark knows how few they are and leaves the counts of all earlier days in place.
+        whales = self._write(totals.join(earlier, "user_id", "left")
+                             .select("user_id", F.coalesce("before", F.lit(0)).alias("before"), "n")
+                             .where(F.col("before") + F.col("n") > self.threshold), "whales", day)
         risen = whales.where(F.col("before") <= self.threshold).select("user_id")
         gained = (counts.join(whales.select("user_id"), "user_id", "left_semi")
                   .unionByName(self._until("counts", last, counts).join(risen, "user_id", "left_semi"))

@@ -113,3 +113,30 @@ def test_daily_prices_follow_utc_days(spark):
         assert catalog.category_daily_price(row).first().day == date(2026, 3, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_counts_of_earlier_days_stay_in_place(spark, tmp_path, capsys, monkeypatch):
+    # Events made up for the test: of many users, only user 1 passes the threshold, on the second day.
+    plans = []
+    write = MartStore._write
+
+    def spy(self, table, name, day):
+        if name == "changes":
+            capsys.readouterr()
+            table.explain()
+            plans.append(capsys.readouterr().out)
+        return write(self, table, name, day)
+
+    monkeypatch.setattr(MartStore, "_write", spy)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8000")
+    try:
+        store = MartStore(spark, str(tmp_path / "mart"), threshold=3)
+        for day in (date(2026, 3, 1), date(2026, 3, 2)):
+            store.add_day(spark.createDataFrame(
+                [(1, 5, p, 1.0) for p in (1, 2)] + [(u * 7919, 5, 1, 1.0) for u in range(1, 20_000)], "user_id long, category_id long, product_id long, price double"), day)
+        assert {(r.product_id, r.whale_interactions) for r in store.mart().collect()} == {(1, 2), (2, 2)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    moved = [line for line in plans[1].splitlines() if "SortMergeJoin" in line and "LeftSemi" in line]
+    assert len(plans) == 2 and not moved
