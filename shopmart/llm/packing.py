@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, chain
 from math import inf
 
 import numpy as np
@@ -63,16 +63,22 @@ def best_bounds(lengths: Sequence[int], counts: Sequence[int], buckets: int) ->
     return bounds[::-1]
 
 
-def token_ids(text: Column, path: str) -> Column:
-    """The tokens of a text under the vocabulary at ``path``; none for null."""
+def token_sequences(text: Column, path: str, max_tokens: int) -> Column:
+    """The tokens of a text under the vocabulary at ``path``, in sequences of up to ``max_tokens``.
 
-    @F.arrow_udf("array<int>")
+    Null and empty texts have one sequence without tokens.
+    """
+
+    @F.arrow_udf("array<array<int>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = token_encoder(path)
         for texts in batches:
             tokens = [encoder.encode(text.as_py()) for text in texts]
-            ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *tokens]))
+            sizes = [[min(max_tokens, len(ids) - first) for first in range(0, len(ids) or 1, max_tokens)]
+                     for ids in tokens]
+            sequences = pa.ListArray.from_arrays(np.cumsum([0, *chain.from_iterable(sizes)], dtype=np.int32),
+                                                 np.concatenate([np.zeros(0, np.int32), *tokens]))
+            yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, sizes)], dtype=np.int32), sequences)
 
     return encode(text)
 
@@ -92,10 +98,8 @@ def pack(documents: DataFrame, rank_path: str, max_tokens: int = 8192,
     """
     spark = documents.sparkSession
     path = fresh_work_dir(spark, "token-sequences")
-    firsts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - 1, F.lit(0)), F.lit(max_tokens))
-    (documents.select("doc_id", token_ids(F.col("text"), rank_path).alias("tokens"))
-     .select("doc_id", F.posexplode(F.transform(
-         firsts, lambda first: F.slice("tokens", first + 1, max_tokens))).alias("piece", "tokens"))
+    (documents.select("doc_id", F.posexplode(token_sequences(F.col("text"), rank_path, max_tokens))
+                      .alias("piece", "tokens"))
      .select("doc_id", F.col("piece").cast("long").alias("piece"),
              F.size("tokens").cast("long").alias("n_tokens"), "tokens")
      .write.parquet(path))

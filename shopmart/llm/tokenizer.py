@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import regex
@@ -15,6 +15,8 @@ import tiktoken
 # How the vocabularies cut a text before merging bytes.
 PIECE_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+# Characters beyond the first 65,536, such as emoji.
+RARE_CHARACTER = re.compile("[\U00010000-\U0010ffff]")
 # Pieces remembered per worker process, and the longest piece that is.
 MEMO_PIECES = 300_000
 MEMO_PIECE_CHARS = 40
@@ -25,6 +27,19 @@ def rank_file(name: str = "byte_bpe_50k", folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
 
 
+@lru_cache(maxsize=1)
+def _common_pieces() -> Callable[[str], list[str]]:
+    """Cuts texts like PIECE_PATTERN, but faster; only for those without rare characters.
+
+    Python's own expressions know no character properties, so these are listed.
+    """
+    characters = "".join(map(chr, range(1 << 16)))
+    letter, digit, space = ("".join(f"\\u{run.start():04x}-\\u{run.end() - 1:04x}" for run in regex.finditer(kind, characters))
+                            for kind in (r"\p{L}+", r"\p{N}+", r"\s+"))
+    return re.compile(rf" ?[{letter}]+|'(?:[stmd]|re|ve|ll)| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+                      rf"|[{space}]+(?![^{space}])|[{space}]+").findall
+
+
 class PieceMemo(dict):
     """What a vocabulary makes of each piece; pieces repeat so often that most are looked up."""
 
@@ -36,7 +51,12 @@ class PieceMemo(dict):
         # It only ever sees single pieces. PIECE_PATTERN would overflow its stack on long blank ones.
         self._encoding = tiktoken.Encoding(os.path.basename(path), pat_str=r"[\s\S]+",
                                            mergeable_ranks=ranks, special_tokens={})
-        self._pieces = regex.compile(PIECE_PATTERN).findall
+        self._common, self._any = _common_pieces(), regex.compile(PIECE_PATTERN).findall
+
+    def _values(self, text: str | None) -> Iterable:
+        """What the vocabulary makes of the text's pieces in order."""
+        pieces = self._any if text and not text.isascii() and RARE_CHARACTER.search(text) else self._common
+        return map(self.__getitem__, pieces(text or ""))
 
     def __missing__(self, piece: str):
         value = self._value(self._encoding.encode_ordinary(piece))
@@ -53,17 +73,18 @@ class TokenCounter(PieceMemo):
     _value = staticmethod(len)
 
     def count(self, text: str | None) -> int:
-        return sum(map(self.__getitem__, self._pieces(text))) if text else 0
+        return sum(self._values(text))
 
 
 class TokenEncoder(PieceMemo):
     """Turns texts into token ids and back."""
 
-    _value = staticmethod(tuple)
+    @staticmethod
+    def _value(tokens: list[int]) -> bytes:
+        return np.array(tokens, np.int32).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
-        pieces = self._pieces(text) if text else ()
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(self._values(text)), np.int32)
 
     def decode(self, tokens: Iterable[int]) -> str:
         return self._encoding.decode(list(tokens))

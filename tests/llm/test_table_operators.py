@@ -8,11 +8,12 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from shopmart.llm import packing, token_totals, topk_search, url_filter, warc
-from shopmart.llm.tokenizer import PIECE_PATTERN, rank_file, token_counter, token_encoder
+from shopmart.llm.tokenizer import PIECE_PATTERN, _common_pieces, rank_file, token_counter, token_encoder
 from shopmart.llm.url_filter import GlobAutomaton, SiteRule
 from shopmart.session import fresh_work_dir
 
@@ -120,6 +121,14 @@ def test_tokens_are_those_of_the_vocabulary():
         assert token_encoder(rank_file()).encode(text).tolist() == tokens
 
 
+def test_the_faster_pattern_cuts_every_common_character_alike():
+    # Made-up texts: each character between others that could join it in a piece.
+    cut, common = regex.compile(PIECE_PATTERN).findall, _common_pieces()
+    for character in map(chr, range(1 << 16)):
+        text = f"a{character}1{character} {character}!{character}{character}b's"
+        assert common(text) == cut(text)
+
+
 @pytest.mark.parametrize("character", [" ", "\n", "a", "!"])
 def test_a_text_of_one_endless_piece_has_tokens(character):
     encoder, text = token_encoder(rank_file()), character * 2_000_000
