@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.llm.words import distinct, mix, shingles, word_hashes, word_runs
+from shopmart.llm.words import distinct, mix, word_hashes, word_runs
 from shopmart.operators.graph import connected_components
 from shopmart.session import fresh_work_dir
 
@@ -137,16 +138,15 @@ def _keys(documents: DataFrame, words: int, percent: int, classes: np.ndarray) -
 
 
 def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id and the hashed shingles of each text."""
-
-    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in batches:
-            for i in range(0, len(whole), 500):
-                batch = whole.iloc[i:i + 500]
-                yield pd.DataFrame({"doc_id": batch.doc_id, "shingles": [
-                    shingles(text, words).view(np.int64) for text in batch.text]})
-
-    return documents.select("doc_id", "text").mapInPandas(index, "doc_id long, shingles array<long>")
+    """doc_id and the hashed shingles of each text, in DataFrame functions only."""
+    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
+    hashes = F.transform(F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), ""), lambda word: F.xxhash64(word))
+    # Exploded, the words are worked out once per text and not again for every shingle.
+    texts = documents.select("doc_id", F.explode(F.array(hashes)).alias("hashes"))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("hashes") - words + 1, F.lit(1))),
+                       lambda first: F.xxhash64(F.slice("hashes", first, words)))
+    return texts.select("doc_id", F.when(F.size("hashes") > 0, F.array_distinct(runs))
+                        .otherwise(F.array().cast("array<long>")).alias("shingles"))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -222,10 +222,11 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                 .select("a", "b"))
 
     def named(pairs: DataFrame) -> DataFrame:
-        """Pairs of sets as pairs of nodes a > b."""
-        one = nodes.select(F.col("set_id").alias("x"), F.col("node").alias("nx"))
-        two = nodes.select(F.col("set_id").alias("y"), F.col("node").alias("ny"))
-        return pairs.join(one, "x").join(two, "y").select(
+        """Pairs of sets as pairs of nodes a > b, if their sizes allow a link."""
+        one = nodes.select(F.col("set_id").alias("x"), F.col("node").alias("nx"), F.col("size").alias("sx"))
+        two = nodes.select(F.col("set_id").alias("y"), F.col("node").alias("ny"), F.col("size").alias("sy"))
+        fitting = 100 * F.least("sx", "sy") >= percent * F.greatest("sx", "sy")
+        return pairs.join(one, "x").join(two, "y").where(fitting).select(
             F.greatest("nx", "ny").alias("a"), F.least("nx", "ny").alias("b"))
 
     first = stored(possible(named(met.where("set_id != pivot").select(

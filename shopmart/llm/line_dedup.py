@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.session import fresh_work_dir
+from shopmart.session import fresh_work_dir, passing_work_dirs
 
 # One in so many pairs of neighbouring lines ends a chunk.
 CHUNK_LINES = 4
@@ -72,9 +72,17 @@ def copied_lines(documents: DataFrame) -> DataFrame:
     first; such homes have rows without a doc_id.
     """
     spark = documents.sparkSession
-    paths = [fresh_work_dir(spark, f"line-{part}") for part in ("chunks", "copies", "pieces")]
-    _chunks(documents).write.parquet(paths[0])
-    chunks = _homes(spark.read.parquet(paths[0]))
+    path = fresh_work_dir(spark, "line-copies")
+    with passing_work_dirs(spark, "line-chunks", "line-pieces") as passing:
+        _copies(documents, *passing).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _copies(documents: DataFrame, chunk_path: str, piece_path: str) -> DataFrame:
+    """What :func:`copied_lines` stores; chunks and pieces of passages are kept under the paths."""
+    spark = documents.sparkSession
+    _chunks(documents).write.parquet(chunk_path)
+    chunks = _homes(spark.read.parquet(chunk_path))
     copied = F.coalesce((F.size("lines") > 1) & (F.struct("doc_id", "first") != F.col("home")), F.lit(False))
     # Pairs and long lines of all other chunks, homes included.
     line, after = F.col("line"), F.get("lines", F.col("at") + 1)
@@ -86,26 +94,25 @@ def copied_lines(documents: DataFrame) -> DataFrame:
                           F.when(after.isNotNull(), F.array(line, after)),
                           F.when(line["chars"] >= PASSAGE_CHARS, F.array(line))))).alias("lines")))
     place = F.struct("doc_id", "first")
-    _homes(pieces).where("home is not null or shared").write.parquet(paths[2])
-    small = spark.read.parquet(paths[2])
+    _homes(pieces).where("home is not null or shared").write.parquet(piece_path)
+    small = spark.read.parquet(piece_path)
     firsts = small.where(F.col("shared") & F.coalesce(place == F.col("home"), F.lit(True)))
-    (chunks.where(copied).withColumn("stays", F.lit(False))
-     .unionByName(small.where(place != F.col("home")).drop("shared").withColumn("stays", F.lit(True)))
-     .unionByName(firsts.select(F.lit(None).cast("long").alias("doc_id"), "first", "lines", place.alias("home"),
-                                F.lit(True).alias("stays")))
-     .select("doc_id", "first", "home", "stays", F.posexplode("lines").alias("at", "line"))
-     .select("doc_id", (F.col("first") + F.col("at")).alias("line"), "line.hash", "line.chars", "stays",
-             F.col("home.doc_id").alias("home_doc"), (F.col("home.first") + F.col("at")).alias("home_line"))
-     .write.parquet(paths[1]))
-    return spark.read.parquet(paths[1])
+    return (chunks.where(copied).withColumn("stays", F.lit(False))
+            .unionByName(small.where(place != F.col("home")).drop("shared").withColumn("stays", F.lit(True)))
+            .unionByName(firsts.select(F.lit(None).cast("long").alias("doc_id"), "first", "lines", place.alias("home"),
+                                       F.lit(True).alias("stays")))
+            .select("doc_id", "first", "home", "stays", F.posexplode("lines").alias("at", "line"))
+            .select("doc_id", (F.col("first") + F.col("at")).alias("line"), "line.hash", "line.chars", "stays",
+                    F.col("home.doc_id").alias("home_doc"), (F.col("home.first") + F.col("at")).alias("home_line")))
 
 
 def _unequal_hashes(documents: DataFrame, copies: DataFrame) -> DataFrame:
     """Hashes that different lines share, found by comparing copies and their homes byte by byte."""
     places = copies.select("doc_id", "line").union(copies.select("home_doc", "home_line")).distinct()
     places = places.groupBy("doc_id").agg(F.collect_list("line").alias("places"))
-    texts = documents.select("doc_id", _lines(F.col("text")).alias("lines")).join(places, "doc_id")
-    bodies = (_computed(texts.withColumn("filled", _filled(F.col("lines"))), "lines", "filled")
+    texts = documents.select("doc_id", "text").join(places, "doc_id").select(
+        "places", _lines(F.col("text")).alias("lines"))
+    bodies = (_computed(_computed(texts, "lines").withColumn("filled", _filled(F.col("lines"))), "filled")
               .select(F.explode(F.transform("places", lambda place: F.get(
                   "lines", F.get("filled", place) - 1))).alias("body")))
     return (bodies.groupBy(F.xxhash64("body").alias("hash"))
@@ -164,12 +171,12 @@ def remove_repeated_lines(documents: DataFrame,
     columns = [name for name in documents.columns if name != "removed_lines"]
     found = repeated_passages(documents.select("doc_id", "text"), similar).select(
         F.col("doc_id").alias("_copy_of"), F.col("removed").alias("_removed"))
-    joined = (documents.select(*columns, _lines(F.col("text")).alias("_lines"))
-              .join(found, F.col("doc_id") == F.col("_copy_of"), "left")
-              .withColumn("_filled", F.when(F.col("_removed").isNotNull(), _filled(F.col("_lines")))))
+    joined = (documents.select(*columns).join(found, F.col("doc_id") == F.col("_copy_of"), "left")
+              .withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines(F.col("text")))))
+    joined = _computed(joined, "_lines").withColumn("_filled", _filled(F.col("_lines")))
     cuts = F.transform("_removed", lambda cut: F.struct(
         F.get("_filled", cut["first"]).alias("first"), F.get("_filled", cut["last"]).alias("last")))
-    joined = _computed(_computed(joined, "_lines", "_filled").withColumn("_cuts", cuts), "_cuts")
+    joined = _computed(_computed(joined, "_filled").withColumn("_cuts", cuts), "_cuts")
 
     def kept(cut: Column, k: Column) -> Column:
         after = F.coalesce(F.get("_cuts", k - 1)["last"], F.lit(0))

@@ -65,8 +65,3 @@ def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)
     return values[np.concatenate([values[:1] == values[:1], values[1:] != values[:-1]])]
-
-
-def shingles(text: str | None, n: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``n`` words of a text."""
-    return distinct(word_runs(word_hashes(text), n))

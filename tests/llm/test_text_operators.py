@@ -1,10 +1,12 @@
 """Text operators against brute force and on odd rows. All texts are made up for the tests."""
 
+import glob
 import random
 
 from pyspark.sql import functions as F
 
 from shopmart.llm import decontaminate, jaccard_join, line_dedup, quality_grades, toxicity
+from shopmart.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -227,3 +229,28 @@ def test_all_of_a_text_without_spaces_shapes_its_features():
     one, two = (quality_grades.TextFeatures().of(start + end) for end in ("word" * 30, "7!A?" * 30))
     shape = quality_grades._bucket("shape " + quality_grades.word_shape("7!A?" * 10))
     assert shape in two[0] and shape not in one[0]
+
+
+def test_texts_are_compared_in_dataframe_functions_only(spark):
+    # Made-up texts.
+    texts = {1: "One two\tthree\nfour", 2: "one  TWO three four ", 3: "a b", 4: "a b c a b c", 5: " \n", 6: None}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sets = jaccard_join._shingle_sets(frame, 3)
+    assert "Pandas" not in sets._jdf.queryExecution().toString()
+    found = {r.doc_id: r.shingles for r in sets.collect()}
+    assert {doc: len(shingles) for doc, shingles in found.items()} == {1: 2, 2: 2, 3: 1, 4: 2, 5: 0, 6: 0}
+    assert found[1] == found[2]
+
+
+def test_line_removal_leaves_no_chunks_behind(spark):
+    def stored():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return {part: set(glob.glob(f"{root}/shopmart/line-{part}/*")) for part in ("chunks", "pieces", "copies")}
+
+    before = stored()
+    passage = "\n".join(f"a made-up line number {n} of a passage that repeats" for n in range(9))
+    frame = spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string")
+    assert [r.text for r in line_dedup.remove_repeated_lines(frame).orderBy("doc_id").collect()] == [passage, ""]
+    after = stored()
+    assert after["chunks"] == before["chunks"] and after["pieces"] == before["pieces"]
+    assert len(after["copies"]) == len(before["copies"]) + 1
