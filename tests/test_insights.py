@@ -13,7 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import duck
-from shopmart.operators import graph, whales
+from shopmart.operators import graph, models, whales
 from shopmart.operators.baskets import co_occurring_pairs
 from shopmart.operators.catalog import brand_revenue_rank, price_outliers
 from shopmart.operators.models import als_recommendations, purchase_propensity
@@ -189,6 +189,31 @@ def test_recommendations_keep_ids_beyond_32_bits(spark):
     assert {r.product_id for r in found} <= {19 * 10**17 + p for p in range(4)}
 
 
+def test_products_are_scored_in_blocks_and_the_best_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(models, "USER_BLOCK", 20)
+    monkeypatch.setattr(models, "PRODUCT_BLOCK", 300)
+    rng = np.random.default_rng(1)
+    # Small whole numbers, so that scores are exact and many are equal.
+    ours, theirs = (rng.integers(-3, 4, (n, 4)).astype(np.float32) for n in (50, 900))
+    users = spark.createDataFrame([(1000 + i, i + 1, f.tolist()) for i, f in enumerate(ours)],
+                                  "user_id long, user long, features array<float>")
+    products = spark.createDataFrame([(5000 + i, i + 1, f.tolist()) for i, f in enumerate(theirs)],
+                                     "product_id long, item long, features array<float>")
+    found = {(r.user_id, r["rank"]): (r.product_id, r.score)
+             for r in models.best_products(users, products, 7).collect()}
+    scores = ours @ theirs.T
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :7]
+    assert found == {(1000 + u, n + 1): (5000 + p, scores[u, p])
+                     for u, row in enumerate(best) for n, p in enumerate(row)}
+
+
+def test_recommendations_do_not_pair_rows_in_a_join(spark, capsys):
+    clean = spark.createDataFrame([(u, p, "view") for u in range(6) for p in range(4) if (u + p) % 2],
+                                  "user_id long, product_id long, event_type string")
+    plan = _plan(als_recommendations(clean, k=2, rank=2, max_iter=2), capsys)
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
 def test_equal_revenues_tie_in_any_order_of_addition(spark):
     rows = [(1, brand, "purchase", price) for brand, prices in
             (("a", (0.1, 0.2, 0.3)), ("b", (0.3, 0.2, 0.1)), ("c", (0.5,))) for price in prices]
