@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from shopmart.functions.events import EVENT_TYPES, REQUIRED_COLUMNS, is_clean
 from shopmart.sources.tables import EVENT_COLUMNS
 
+# Rows that one task compares with each other, on average.
+ROWS_PER_TASK = 200_000
+
 
 def clean_events(events: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
     """Keep events whose required columns are present and whose price is not NaN.
@@ -26,25 +29,30 @@ def clean_events(events: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS
     return events.where(cond)
 
 
-def dedup_events(events: DataFrame) -> DataFrame:
-    """Each distinct event once; rows are equal when all nine columns are (null equals null).
+def _equal_rows_together(events: DataFrame) -> DataFrame:
+    """The nine columns of the events, equal rows in one partition.
 
-    A hash aggregate on all nine columns: repeats collapse map-side before the
-    shuffle, and no single key can be hot unless one row repeats massively, in
-    which case partial aggregation already reduces it to one row per map task.
+    The number of partitions follows the number of rows, so that what a task has to keep in
+    memory does not grow with the table. The price takes no part in choosing the partition:
+    its equal values can differ in their bits.
     """
-    return events.select(*EVENT_COLUMNS).dropDuplicates(EVENT_COLUMNS)
+    keys = [name for name in EVENT_COLUMNS if name != "price"]
+    return events.select(*EVENT_COLUMNS).repartition(1 + events.count() // ROWS_PER_TASK, *keys)
+
+
+def dedup_events(events: DataFrame) -> DataFrame:
+    """Each distinct event once; rows are equal when all nine columns are (null equals null)."""
+    return _equal_rows_together(events).dropDuplicates(EVENT_COLUMNS)
 
 
 def event_quality_report(events: DataFrame) -> DataFrame:
     """One-row summary of the dirt in the raw event table.
 
     Rows are first grouped by all nine columns (Spark groups null with null and
-    NaN with NaN), which collapses repeats map-side; the report is then one pass
-    of weighted conditional sums over the groups, whose count is the number of
+    NaN with NaN); the report is then one pass of weighted conditional sums over the groups, whose count is the number of
     distinct rows.
     """
-    grouped = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    grouped = _equal_rows_together(events).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     price = F.col("price")
     clean = is_clean()
     copies = F.col("copies")

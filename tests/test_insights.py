@@ -13,7 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import duck
-from shopmart.operators import graph, models, whales
+from shopmart.operators import cleaning, graph, models, whales
 from shopmart.operators.baskets import co_occurring_pairs
 from shopmart.operators.catalog import brand_revenue_rank, price_outliers
 from shopmart.operators.models import als_recommendations, purchase_propensity
@@ -285,6 +285,16 @@ def test_events_of_whales_are_found_where_they_lie(spark, capsys):
     assert [r.user_id for r in found.collect()] == [7] * 60
 
 
+def test_repeats_are_found_by_more_tasks_in_larger_tables(spark, monkeypatch, capsys):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 5)
+    prices = [0.0, -0.0, math.nan, -math.nan, None, 1.0]
+    rows = [(datetime(2026, 3, 1, 0, i), None, 1, 1, "a", None, price, 7, "s") for i in range(20) for price in prices]
+    found = cleaning.dedup_events(spark.createDataFrame(rows, EVENT_SCHEMA))
+    assert _plan(found, capsys).count("Exchange hashpartitioning") == 1
+    assert found.rdd.getNumPartitions() == 1 + 120 // 5
+    assert found.count() == 20 * 4
+
+
 def test_outliers_are_found_where_they_lie(spark, capsys):
     found = price_outliers(_events(spark))
     assert "SortMergeJoin" not in _plan(found, capsys)
