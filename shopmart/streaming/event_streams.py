@@ -20,8 +20,13 @@ from shopmart.streaming.runtime import (read_partials, reduce_stream, run_until_
 
 WHALE_THRESHOLD = 50
 VISIT_GAP_MICROS = 30 * 60 * 1_000_000
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk. A batch stores what it changed, not all files, and rows are not looked up only to count them.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _table(root: str) -> str:
@@ -133,14 +138,19 @@ def dedup_stream(events: DataFrame, root: str) -> DataFrame:
     out = _table(root)
     spark = events.sparkSession
     # A query keeps the settings it started with.
-    usual = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    usual = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (deduped.writeStream.format("parquet").option("path", out)
                  .option("checkpointLocation", _checkpoint(root))
                  .outputMode("append").trigger(availableNow=True).start())
     finally:
-        spark.conf.set(STATE_STORE, usual)
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     run_until_caught_up(query)
     return spark.read.parquet(out)
 

@@ -126,3 +126,11 @@ def test_a_repeated_batch_replaces_its_own_result(spark, tmp_path):
     for rows, batch_id in ((5, 0), (7, 1), (7, 1)):
         store_partial(spark.range(rows), path, batch_id)
     assert read_partials(spark, path).count() == 12
+
+
+def test_a_batch_of_distinct_events_stores_only_what_changed(spark, sf001, tmp_path):
+    name = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    usual = spark.conf.get(name, None)
+    event_streams.dedup_stream(stream_table(spark, sf001, "shop_events"), str(tmp_path))
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert spark.conf.get(name, None) == usual
