@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopmart.llm import decontaminate, jaccard_join, line_dedup, packing, toxicity
 from shopmart.llm.tokenizer import rank_file
-from shopmart.session import fresh_work_dir
+from shopmart.session import fresh_work_dir, passing_work
 from shopmart.sources.tables import read_table
 
 
@@ -37,8 +37,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-equal ones."""
     path = fresh_work_dir(spark, "near-copies")
-    (jaccard_join.similar_groups(docs).where("component_id != doc_id").select("doc_id")
-     .write.parquet(path))
+    with passing_work(spark):
+        (jaccard_join.similar_groups(docs).where("component_id != doc_id").select("doc_id")
+         .write.parquet(path))
     return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
 
 

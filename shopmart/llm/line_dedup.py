@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmart.session import fresh_work_dir, passing_work_dirs
+from shopmart.session import fresh_work_dir, passing_work, passing_work_dirs
 
 # One in so many pairs of neighbouring lines ends a chunk.
 CHUNK_LINES = 4
@@ -169,7 +169,12 @@ def remove_repeated_lines(documents: DataFrame,
     whole. These keep what they share, so that a later step can still tell and drop one.
     """
     columns = [name for name in documents.columns if name != "removed_lines"]
-    found = repeated_passages(documents.select("doc_id", "text"), similar).select(
+    spark = documents.sparkSession
+    path = fresh_work_dir(spark, "repeated-passages")
+    # The places of all copies need not lie on disk while the texts are cut.
+    with passing_work(spark):
+        repeated_passages(documents.select("doc_id", "text"), similar).write.parquet(path)
+    found = spark.read.parquet(path).select(
         F.col("doc_id").alias("_copy_of"), F.col("removed").alias("_removed"))
     joined = (documents.select(*columns).join(found, F.col("doc_id") == F.col("_copy_of"), "left")
               .withColumn("_lines", F.when(F.col("_removed").isNotNull(), _lines(F.col("text")))))

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shopmart import session
 from shopmart.llm.tokenizer import rank_file, token_encoder
 
 
@@ -27,6 +28,16 @@ def test_near_copies_do_not_survive_the_removal_of_lines(spark):
     assert {r.doc_id: r.text.split("\n") for r in kept} == {1: original, 3: own + shared}
 
 
+def test_stages_leave_only_what_their_results_are_read_from(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: str(tmp_path))
+    text = lines(1, 12)
+    cut = after_line_stage(spark, {1: text, 2: text, 3: lines(2, 6)})
+    kept = corpus_pipeline.keep_one_of_similar(spark, cut, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    left = {path.parent.name for path in (tmp_path / "shopmart").glob("*/*")}
+    assert left == {"repeated-passages", "near-copies"}
+
+
 def test_a_text_made_of_several_others_keeps_only_its_own_lines(spark):
     texts = {i: lines(i, 4) for i in (1, 2, 3)}
     own = lines(4, 1)
