@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.llm.membership import possible_matches
 from shopmart.llm.words import distinct, mix, word_hashes, word_runs
 from shopmart.operators.graph import connected_components
 from shopmart.session import fresh_work_dir
@@ -137,38 +138,38 @@ def _keys(documents: DataFrame, words: int, percent: int, classes: np.ndarray) -
     return documents.select("text").mapInPandas(index, "key long, set_id long")
 
 
-def _shingle_sets(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id and the hashed shingles of each text, in DataFrame functions only."""
+def _shingle_sets(rows: DataFrame, words: int) -> DataFrame:
+    """``rows`` with the hashed shingles of each text instead of ``text``, in DataFrame functions only."""
+    others = [name for name in rows.columns if name != "text"]
     lower = F.translate("text", ascii_uppercase, ascii_lowercase)
     hashes = F.transform(F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), ""), lambda word: F.xxhash64(word))
-    # Exploded, the words are worked out once per text and not again for every shingle.
-    texts = documents.select("doc_id", F.explode(F.array(hashes)).alias("hashes"))
+    # Exploded, words and shingles are worked out once per text and not again in every later step.
+    texts = rows.select(*others, F.explode(F.array(hashes)).alias("hashes"))
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("hashes") - words + 1, F.lit(1))),
                        lambda first: F.xxhash64(F.slice("hashes", first, words)))
-    return texts.select("doc_id", F.when(F.size("hashes") > 0, F.array_distinct(runs))
-                        .otherwise(F.array().cast("array<long>")).alias("shingles"))
-
-
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar."""
-    both = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-            .withColumn("both", both)
-            .where(100 * F.col("both") >= percent * (F.size("left") + F.size("right") - F.col("both")))
-            .select("a", "b"))
+    shingles = F.when(F.size("hashes") > 0, F.array_distinct(runs)).otherwise(F.array().cast("array<long>"))
+    return texts.select(*others, F.explode(F.array(shingles)).alias("shingles"))
 
 
 def similar_pairs(pairs: DataFrame, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Those of the pairs (a, b) of doc_ids whose texts are similar; each text is indexed once."""
+    """Those of the pairs (a, b) of doc_ids whose texts are similar, stored.
+
+    Texts are brought together first and then cut into shingles, which take more room.
+    """
     spark = documents.sparkSession
-    paths = [fresh_work_dir(spark, f"similar-pairs-{part}") for part in ("asked", "shingles")]
+    paths = [fresh_work_dir(spark, f"{part}-pairs") for part in ("asked", "similar")]
     pairs.write.parquet(paths[0])
     pairs = spark.read.parquet(paths[0])
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(ends, "doc_id")
-    _shingle_sets(texts.dropDuplicates(["doc_id"]), words).write.parquet(paths[1])
-    return _verify(pairs, spark.read.parquet(paths[1]), percent)
+    texts = possible_matches(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ends, "doc_id")
+    texts = texts.dropDuplicates(["doc_id"])
+    rows = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("other")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), "text"), "b"))
+    rows = _shingle_sets(rows, words).withColumnsRenamed({"shingles": "left", "other": "text"})
+    rows = _shingle_sets(rows, words).withColumn("both", F.size(F.array_intersect("left", "shingles")))
+    (rows.where(100 * F.col("both") >= percent * (F.size("left") + F.size("shingles") - F.col("both")))
+     .select("a", "b").write.parquet(paths[1]))
+    return spark.read.parquet(paths[1])
 
 
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -232,13 +233,13 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     first = stored(possible(named(met.where("set_id != pivot").select(
         F.col("set_id").alias("x"), F.col("pivot").alias("y")).distinct())), "first-pairs")
 
-    links = stored(similar_pairs(first, documents, words, percent), "first-links")
+    links = similar_pairs(first, documents, words, percent)
     wanted = met.select("set_id").distinct().join(nodes, "set_id").select(F.col("node").alias("v"))
     groups = stored(connected_components(wanted, links), "first-groups")
 
     # What pivots have not joined is compared pair by pair, across groups only.
-    placed = met.select("key", "set_id").join(nodes, "set_id").join(
-        groups.withColumnRenamed("v", "node"), "node")
+    placed = met.where("key is not null").select("key", "set_id").join(
+        nodes.join(groups.withColumnRenamed("v", "node"), "node"), "set_id")
     # Keys under which the same sets meet are one.
     open_keys = (placed.groupBy("key").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("times"),
@@ -259,26 +260,26 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         apart.join(typical, "key").where("label != typical.label")
         .select(F.greatest("node", "typical.node").alias("a"), F.least("node", "typical.node").alias("b"))
         .distinct().join(first, ["a", "b"], "left_anti")), "second-pairs")
-    found = stored(links.unionByName(similar_pairs(second, documents, words, percent)), "second-links")
+    found = links.unionByName(similar_pairs(second, documents, words, percent))
     groups = stored(connected_components(wanted, found), "second-groups")
     apart = apart.drop("label", "times").join(groups.withColumnRenamed("v", "node"), "node")
 
     def unlike(group: DataFrame, limit: Column, differing: Column) -> DataFrame:
         """Pairs of nodes a > b in different groups that meet under a key and may be similar."""
-        other = group.select("key", *[F.col(c).alias(f"{c}2") for c in group.columns if c != "key"])
-        return (group.join(other, "key").where(
-            (F.col("node") > F.col("node2")) & (F.col("label") != F.col("label2")) & limit
-            & (100 * F.least("size", "size2") >= percent * F.greatest("size", "size2"))
-            & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("size2"))))
-            .select(F.col("node").alias("a"), F.col("node2").alias("b")).distinct())
+        one, two = group.alias("one"), group.alias("two")
+        return (one.join(two, F.col("one.key") == F.col("two.key")).where(
+            (F.col("one.node") > F.col("two.node")) & (F.col("one.label") != F.col("two.label")) & limit
+            & (100 * F.least("one.size", "two.size") >= percent * F.greatest("one.size", "two.size"))
+            & ((100 + percent) * differing <= (100 - percent) * (F.col("one.size") + F.col("two.size"))))
+            .select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct())
 
     # Folded sketches of large sets are all alike, so these are told apart by their whole ones.
     small = unlike(apart.drop("sketch").where(F.col("size") <= LARGE), F.lit(True), reduce(Column.__add__, [
-        F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}2"))) for name in bits]))
-    large = unlike(apart.drop(*bits).where("sketch is not null"), F.greatest("size", "size2") > LARGE,
-                   _differing_bits(F.col("sketch"), F.col("sketch2")))
+        F.bit_count(F.col(f"one.{name}").bitwiseXOR(F.col(f"two.{name}"))) for name in bits]))
+    large = unlike(apart.drop(*bits).where("sketch is not null"), F.greatest("one.size", "two.size") > LARGE,
+                   _differing_bits(F.col("one.sketch"), F.col("two.sketch")))
     rest = small.union(large).join(first, ["a", "b"], "left_anti").join(second, ["a", "b"], "left_anti")
-    more = stored(similar_pairs(possible(rest), documents, words, percent), "more-links")
+    more = similar_pairs(possible(rest), documents, words, percent)
     labels = groups
     if not more.isEmpty():
         labels = connected_components(groups.select("v"), found.unionByName(more))

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmart.llm.membership import possible_matches
 from shopmart.session import fresh_work_dir, passing_work, passing_work_dirs
 
 # One in so many pairs of neighbouring lines ends a chunk.
@@ -109,8 +110,9 @@ def _copies(documents: DataFrame, chunk_path: str, piece_path: str) -> DataFrame
 def _unequal_hashes(documents: DataFrame, copies: DataFrame) -> DataFrame:
     """Hashes that different lines share, found by comparing copies and their homes byte by byte."""
     places = copies.select("doc_id", "line").union(copies.select("home_doc", "home_line")).distinct()
+    texts = possible_matches(documents.select("doc_id", "text"), places.select("doc_id").distinct(), "doc_id")
     places = places.groupBy("doc_id").agg(F.collect_list("line").alias("places"))
-    texts = documents.select("doc_id", "text").join(places, "doc_id").select(
+    texts = texts.join(places, "doc_id").select(
         "places", _lines(F.col("text")).alias("lines"))
     bodies = (_computed(_computed(texts, "lines").withColumn("filled", _filled(F.col("lines"))), "filled")
               .select(F.explode(F.transform("places", lambda place: F.get(

@@ -1,11 +1,13 @@
 """Text operators against brute force and on odd rows. All texts are made up for the tests."""
 
 import glob
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from shopmart.llm import decontaminate, jaccard_join, line_dedup, quality_grades, toxicity
+from shopmart.llm.membership import possible_matches
 from shopmart.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -254,3 +256,30 @@ def test_line_removal_leaves_no_chunks_behind(spark):
     after = stored()
     assert after["chunks"] == before["chunks"] and after["pieces"] == before["pieces"]
     assert len(after["copies"]) == len(before["copies"]) + 1
+
+
+def test_texts_without_a_match_are_not_moved(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a made-up text").alias("text"))
+    rows = rows.unionByName(spark.createDataFrame([(None, "made up, too")], "doc_id long, text string"))
+    wanted = spark.range(0, 20_000, 10).select(F.col("id").alias("doc_id"))
+    found = possible_matches(rows, wanted, "doc_id")
+    ids = {r.doc_id for r in found.collect()}
+    assert found.columns == rows.columns and None not in ids
+    assert set(range(0, 20_000, 10)) <= ids and len(ids) < 6000
+    assert possible_matches(rows, wanted.limit(0), "doc_id").isEmpty()
+
+
+def test_comparing_pairs_stores_less_than_their_texts(spark):
+    # Made-up texts: 2 resembles 1, 3 does not.
+    words = [f"word{n}" for n in range(20_000)]
+    texts = {1: words, 2: [*words[:-9], "end"], 3: words[::-1]}
+    frame = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    root = checkpoint_root(spark).removeprefix("file:")
+
+    def size():
+        return sum(os.path.getsize(path) for path in glob.glob(f"{root}/shopmart/*pairs*/**/*.parquet", recursive=True))
+
+    before = size()
+    pairs = spark.createDataFrame([(2, 1), (3, 1)], "a long, b long")
+    assert [tuple(r) for r in jaccard_join.similar_pairs(pairs, frame).collect()] == [(2, 1)]
+    assert size() - before < 50_000
